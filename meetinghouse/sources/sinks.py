@@ -10,6 +10,18 @@ from meetinghouse.functions.columns import strip_ws
 from meetinghouse.sources.tables import table_path
 
 
+# CSV options that keep text cells exactly as given (Spark's writer trims outer
+# spaces by default) and keep empty text distinct from NULL.
+CSV_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+    """Read a CSV written with ``CSV_EXACT``: a quoted empty cell is empty text,
+    an unquoted empty cell is NULL."""
+    return (spark.read.options(**CSV_EXACT, nullValue="\u0000", **options)
+            .schema(schema).csv(path))
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
     """Persist a table as ``<root>/<name>.parquet``; returns the path.
 
@@ -50,7 +62,7 @@ def export_rosters(roster: DataFrame, path: str) -> str:
     written by one task, giving exactly one file per event."""
     (roster.repartition("event_id")
      .sortWithinPartitions("event_id", "registration_id")
-     .write.mode("errorifexists").option("header", True)
+     .write.mode("errorifexists").options(**CSV_EXACT)
      .partitionBy("event_id", "report_name").csv(path))
     return path
 
@@ -60,7 +72,7 @@ def export_directory(directory: DataFrame, path: str) -> str:
     outer Unicode white space."""
     cells = [strip_ws(c).alias(c) if t == "string" else F.col(c)
              for c, t in directory.dtypes]
-    directory.select(*cells).write.mode("errorifexists").option("header", True).csv(path)
+    directory.select(*cells).write.mode("errorifexists").options(**CSV_EXACT).csv(path)
     return path
 
 
