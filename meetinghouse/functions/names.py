@@ -11,12 +11,19 @@ Arrow-batched pandas UDF; the rest are JVM regular expressions.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Ship this module's functions to Python workers by value, so tasks run even
+# where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from meetinghouse.functions.columns import col
 
