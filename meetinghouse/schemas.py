@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
+def from_ddl(ddl: str) -> T.StructType:
+    """A StructType from ``name type, ...`` text (nullable fields)."""
     fields = []
     for part in ddl.split(","):
         name, kind = part.split()
@@ -28,31 +29,31 @@ _TYPES = {
     "boolean": T.BooleanType,
 }
 
-MEMBERS = _schema("user_id bigint, name string, email string, password string, phone string")
-FAMILIES = _schema("family_id bigint, user_id bigint, nearest_city string, details string, num_children int")
-INTERESTS = _schema("interest_id bigint, family_id bigint, interest string")
-CLUB_EVENTS = _schema(
+MEMBERS = from_ddl("user_id bigint, name string, email string, password string, phone string")
+FAMILIES = from_ddl("family_id bigint, user_id bigint, nearest_city string, details string, num_children int")
+INTERESTS = from_ddl("interest_id bigint, family_id bigint, interest string")
+CLUB_EVENTS = from_ddl(
     "event_id bigint, title string, description string, file_path string, category string,"
     " uploaded_at timestamp_ntz, date string, time string, publish_date_from string,"
     " cutoff_date string, guest_limit string, extra_images string")
-REGISTRATIONS = _schema(
+REGISTRATIONS = from_ddl(
     "registration_id bigint, event_id bigint, name string, email string, phone string,"
     " num_people int, adults int, children int")
-SIGNUP_REQUESTS = _schema(
+SIGNUP_REQUESTS = from_ddl(
     "request_id bigint, ts timestamp_ntz, event_id bigint, name string, email string,"
     " phone string, num_people string, adults string, children string")
-MEMBER_IMPORTS = _schema("user_id bigint, name string, email string, password string, phone string")
-APPLICATIONS = _schema(
+MEMBER_IMPORTS = from_ddl("user_id bigint, name string, email string, password string, phone string")
+APPLICATIONS = from_ddl(
     "request_id bigint, name string, email string, password string, phone string, city string,"
     " details string, num_children string, interests string")
-ALBUMS = _schema("id bigint, title string, description string, file_path string, uploaded_at string")
-ALBUM_IMAGES = _schema("id bigint, album_id bigint, file_path string")
-ARTICLES = _schema("id bigint, title string, description string, content string")
-ARTICLE_IMAGES = _schema("id bigint, article_id bigint, image_filename string")
+ALBUMS = from_ddl("id bigint, title string, description string, file_path string, uploaded_at string")
+ALBUM_IMAGES = from_ddl("id bigint, album_id bigint, file_path string")
+ARTICLES = from_ddl("id bigint, title string, description string, content string")
+ARTICLE_IMAGES = from_ddl("id bigint, article_id bigint, image_filename string")
 
 # A member file as exported by a spreadsheet: every column is text, so that
 # phones keep their leading zeros and the file's own ids are only an order.
-MEMBER_CSV = _schema("user_id string, name string, email string, password string, phone string")
+MEMBER_CSV = from_ddl("user_id string, name string, email string, password string, phone string")
 
 TABLES: dict[str, T.StructType] = {
     "members": MEMBERS,
@@ -70,14 +71,14 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # Input batches of the change operators.
-EVENT_UPLOADS = _schema(
+EVENT_UPLOADS = from_ddl(
     "request_id bigint, title string, description string, category string, date string,"
     " time string, publish_date_from string, cutoff_date string, guest_limit string,"
     " main_image string")
-EVENT_CHANGES = _schema(
+EVENT_CHANGES = from_ddl(
     "request_id bigint, event_id bigint, title string, description string,"
     " publish_date_from string, cutoff_date string, guest_limit string, date string, time string")
-PROFILE_CHANGES = _schema(
+PROFILE_CHANGES = from_ddl(
     "request_id bigint, user_id bigint, name string, phone string, city string, details string,"
     " num_children string, interests string")
-ALBUM_CHANGES = _schema("request_id bigint, id bigint, title string, description string")
+ALBUM_CHANGES = from_ddl("request_id bigint, id bigint, title string, description string")
