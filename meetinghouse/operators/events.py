@@ -245,10 +245,11 @@ def ingest_past_events(events: DataFrame, batch: DataFrame, now: str) -> Ingeste
     safe form of its name after the last ``/``.  The cover is the first stored
     path (or empty text), and the list keeps every path, cover included.
     """
-    stored = batch.withColumn(
-        "__paths", F.transform(
-            F.filter(F.coalesce("files", C.empty_strings()), lambda f: f != ""),
-            lambda f: media_path(C.after_last_slash(f))))
+    files = batch.select("request_id", F.posexplode(F.coalesce("files", C.empty_strings()))
+                         .alias("pos", "name")).filter(F.col("name") != "")
+    files = files.withColumn("path", media_path(C.after_last_slash("name")))
+    lists = TB.ordered_list(files, ["request_id"], "pos", F.col("path"), "__paths")
+    stored = TB.attach_list(batch, "request_id", lists, "request_id", "__paths")
     stored = TB.assign_ids(stored, ["request_id"], "event_id", events, "event_id")
     stored = (stored.withColumn("file_path", F.coalesce(F.get("__paths", 0), F.lit("")))
               .withColumn("extra_images", C.join_list("__paths"))

@@ -21,7 +21,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-HASH_ITERATIONS_KEY = "meetinghouse.hash.iterations"
+HASH_ITERATIONS_KEY = "spark.meetinghouse.hashIterations"
 
 
 def build_session(master: str | None = None, app_name: str = "meetinghouse",
