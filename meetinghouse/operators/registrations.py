@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from meetinghouse.functions import columns as C
 from meetinghouse.operators import tables as TB
+from meetinghouse.session import materialize
 
 REG_COLUMNS = ["registration_id", "event_id", "name", "email", "phone", "num_people",
                "adults", "children"]
@@ -176,11 +177,15 @@ def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFra
     outcome and the new registration_id (NULL unless accepted).
     ``new_registrations`` are the accepted requests as registration rows.
     """
-    checked = _checked(requests, events, members)
+    # Intermediate tables used more than once are written once (``materialize``)
+    # so that each step's plan stays small and nothing is computed twice.
+    checked = materialize(_checked(requests, events, members), "checked-requests")
     booked = regs.select("email", "event_id").distinct().withColumn("__booked", F.lit(True))
-    valid = (checked.filter(F.col("__reject").isNull())
-             .join(booked, ["email", "event_id"], "left")
-             .withColumn("__booked", F.coalesce("__booked", F.lit(False))))
+    valid = materialize(
+        checked.filter(F.col("__reject").isNull())
+        .select("request_id", "event_id", "email", "ts", "guest_limit", "cutoff_date")
+        .join(booked, ["email", "event_id"], "left")
+        .withColumn("__booked", F.coalesce("__booked", F.lit(False))), "valid-requests")
 
     if not enforce_limits:
         firsts = (valid.filter(~F.col("__booked"))
@@ -192,8 +197,11 @@ def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFra
         judged = _judge_with_limits(valid, events, regs)
 
     verdicts = judged.select("request_id", "__verdict")
+    # Decisions feed both outputs; materialise them once so the rules are not
+    # evaluated again for each output written.
     decided = (checked.join(verdicts, "request_id", "left")
                .withColumn("outcome", F.coalesce("__reject", "__verdict")))
+    decided = materialize(decided, "decisions")
     accepted = TB.assign_ids(decided.filter(F.col("outcome") == "accepted"), ["request_id"],
                              "registration_id", regs, "registration_id")
     new_regs = accepted.select(
@@ -221,7 +229,7 @@ def _judge_with_limits(valid: DataFrame, events: DataFrame, regs: DataFrame) ->
     rows = (rows.join(cands, "request_id", "left")
             .withColumn("__cand", F.coalesce("__cand", F.lit(False))))
     rows = TB.running_count(rows, ["event_id"], "request_id", F.col("__cand"), "__before")
-    rows = rows.join(room, "event_id", "left")
+    rows = materialize(rows.join(room, "event_id", "left"), "ranked-requests")
     fits = F.col("__limit").isNull() | (F.col("__before") < F.col("__room"))
     rows = rows.withColumn("__won", F.col("__cand") & fits)
     winners = (rows.filter("__won")

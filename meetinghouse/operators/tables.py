@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meetinghouse.session import checkpoint_root
+from meetinghouse.session import materialize
 
 # Width, in units of an integer ordering key, of the chunks that running counts
 # and ordered lists are computed in.  A chunk never holds more rows than this
@@ -55,20 +55,19 @@ def sequence_rows(df: DataFrame, order: list[str | Column], out: str, start: Col
     so ``monotonically_increasing_id`` (partition index in the high bits, row
     index in the low bits) rises with the order.  Per-partition counts, at most
     one row per partition, give each partition's offset.  The numbered rows are
-    checkpointed (eagerly, to the shared checkpoint folder), so the numbers are
-    fixed once and survive the loss of an executor.
+    written once to the shared checkpoint folder and read back, so the numbers
+    are fixed once and survive the loss of an executor.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, and a re-evaluated input may present its
-    # rows in another order; materialising once keeps every use of the numbers
-    # (here and downstream) on the same partitioning.
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__mono", F.monotonically_increasing_id())
-              .withColumn("__pid", F.shiftright(F.col("__mono"), _PID_SHIFT))
-              .withColumn("__idx", F.col("__mono").bitwiseAND((1 << _PID_SHIFT) - 1))
-              .checkpoint(eager=True))
+    # rows in another order; writing the numbered rows once keeps every use of
+    # the numbers (here and downstream) on the same partitioning.
+    ranged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("__mono", F.monotonically_increasing_id())
+        .withColumn("__pid", F.shiftright(F.col("__mono"), _PID_SHIFT))
+        .withColumn("__idx", F.col("__mono").bitwiseAND((1 << _PID_SHIFT) - 1)), "numbered")
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__off", F.coalesce(F.sum("__n").over(

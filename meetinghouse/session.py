@@ -65,3 +65,25 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def hash_iterations(spark: SparkSession, default: int) -> int:
     """The PBKDF2 work factor: the session setting if present, else ``default``."""
     return int(spark.conf.get(HASH_ITERATIONS_KEY, str(default)))
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once to a new folder under the shared checkpoint root and
+    read it back: the lineage is cut, every later use sees the same rows, and
+    the written files survive the loss of an executor."""
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()

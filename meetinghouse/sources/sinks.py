@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetinghouse.functions.columns import strip_ws
+from meetinghouse.session import write_text_file
 from meetinghouse.sources.tables import table_path
 
 
@@ -40,9 +41,8 @@ def publish_snapshot(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     """
     paths = {name: write_table(df, root, name) for name, df in tables.items()}
     spark = next(iter(tables.values())).sparkSession
-    spark.createDataFrame([(name, path) for name, path in sorted(paths.items())],
-                          "table string, path string") \
-        .coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_PUBLISHED")
+    listing = "".join(f"{name}\t{path}\n" for name, path in sorted(paths.items()))
+    write_text_file(spark, f"{root.rstrip('/')}/_PUBLISHED", listing)
     return paths
 
 
