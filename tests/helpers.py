@@ -4,9 +4,7 @@ from meetinghouse import schemas
 
 
 def frame(spark, name_or_schema, rows):
-    schema = schemas.TABLES.get(name_or_schema) if isinstance(name_or_schema, str) else name_or_schema
-    if schema is None:
-        schema = schemas.from_ddl(name_or_schema)
+    schema = schemas.TABLES.get(name_or_schema, name_or_schema)
     return spark.createDataFrame(rows, schema)
 
 
