@@ -209,6 +209,11 @@ def upload_names(images: DataFrame) -> DataFrame:
                          C.allowed_upload("image_filename").alias("allowed"))
 
 
+def allowed_uploads(files: DataFrame, name: str = "image_filename") -> DataFrame:
+    """Only the rows whose file name has an allowed upload extension."""
+    return files.filter(C.allowed_upload(name))
+
+
 def safe_media_names(images: DataFrame) -> DataFrame:
     """The safe stored name and path of every image name."""
     return images.select("id", "image_filename").withColumn(

@@ -186,6 +186,17 @@ def delete_by_key(df: DataFrame, keys: DataFrame, key: str) -> Deleted:
     )
 
 
+def search_rows(df: DataFrame, term: str, cols: list[str]) -> DataFrame:
+    """Rows where the lower-cased ``term`` is a literal substring of the
+    lower-cased text of at least one of ``cols`` (NULL as empty text; a match
+    never spans two cells).  An empty term matches every row."""
+    if not term:
+        return df
+    cells = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    t = F.lower(F.lit(term))
+    return df.filter(F.exists(cells, lambda x: F.lower(x).contains(t)))
+
+
 def ordered_listing(df: DataFrame, order: list[Column], key: str,
                     limit: int | None = None) -> DataFrame:
     """A listing in ``order`` with ``key`` as tie-break; ``limit`` gives a preview."""

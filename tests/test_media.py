@@ -65,3 +65,8 @@ def test_album_updates(spark):
     assert {r.id: (r.title, r.description) for r in result.albums.collect()} == \
         {1: ("New", " "), 2: ("B", "e")}
     assert {r.id: r.outcome for r in result.outcomes.collect()} == {1: "updated", 2: "missing_fields"}
+
+
+def test_allowed_uploads_filter(spark):
+    files = frame(spark, "article_images", [(1, 1, "a.PNG"), (2, 1, "png"), (3, 1, "a.png.exe")])
+    assert [r.id for r in MD.allowed_uploads(files).collect()] == [1]

@@ -112,3 +112,10 @@ def test_delete_and_insert_if_absent(spark):
     merged = TB.insert_if_absent(events, seed, "event_id")
     assert sorted((r.event_id, r.title) for r in merged.collect()) == [(1, "Fair"), (2, "Fair"),
                                                                         (3, "Fair")]
+
+
+def test_search_rows_single_cell_match(spark):
+    df = spark.createDataFrame([(1, "Ann", "x"), (2, "b", "ANN"), (3, "an", "n"), (4, None, "z")],
+                               "id int, a string, b string")
+    assert sorted(r.id for r in TB.search_rows(df, "Ann", ["a", "b"]).collect()) == [1, 2]
+    assert TB.search_rows(df, "", ["a", "b"]).count() == 4
