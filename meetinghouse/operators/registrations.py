@@ -180,11 +180,16 @@ def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFra
     # Intermediate tables used more than once are written once (``materialize``)
     # so that each step's plan stays small and nothing is computed twice.
     checked = materialize(_checked(requests, events, members), "checked-requests")
-    booked = regs.select("email", "event_id").distinct().withColumn("__booked", F.lit(True))
+    candidates = checked.filter(F.col("__reject").isNull()).select(
+        "request_id", "event_id", "email", "ts", "guest_limit", "cutoff_date")
+    # Only registrations whose pair some request names can matter.  Requests
+    # are far fewer than registrations, so this semi join (broadcast when
+    # small enough) filters the big table before its pairs are deduplicated.
+    asked = candidates.select("email", "event_id").distinct()
+    booked = (regs.select("email", "event_id").join(asked, ["email", "event_id"], "left_semi")
+              .distinct().withColumn("__booked", F.lit(True)))
     valid = materialize(
-        checked.filter(F.col("__reject").isNull())
-        .select("request_id", "event_id", "email", "ts", "guest_limit", "cutoff_date")
-        .join(booked, ["email", "event_id"], "left")
+        candidates.join(booked, ["email", "event_id"], "left")
         .withColumn("__booked", F.coalesce("__booked", F.lit(False))), "valid-requests")
 
     if not enforce_limits:
@@ -214,8 +219,11 @@ def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFra
 
 
 def _judge_with_limits(valid: DataFrame, events: DataFrame, regs: DataFrame) -> DataFrame:
-    base = regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("__base"))
+    asked = valid.select("event_id").distinct()
+    base = (regs.select("event_id").join(asked, "event_id", "left_semi")
+            .groupBy("event_id").agg(F.count(F.lit(1)).alias("__base")))
     room = (events.select("event_id", C.guest_limit("guest_limit").alias("__limit"))
+            .join(asked, "event_id", "left_semi")
             .join(base, "event_id", "left")
             .withColumn("__room", F.greatest(F.col("__limit") - F.coalesce("__base", F.lit(0)),
                                              F.lit(0)))

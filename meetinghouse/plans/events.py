@@ -8,7 +8,6 @@ Each ``*_SQL`` constant states the same result in plain SQL over the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meetinghouse.operators import events as EV
 from meetinghouse.plans.common import DEFAULT_AS_OF, DEFAULT_NOW, table

@@ -15,7 +15,6 @@ from meetinghouse.plans.publish import publish
 from meetinghouse.session import run_folder
 from meetinghouse.sources.sinks import export_rosters, read_csv_exact
 
-_REG = RG.REG_COLUMNS
 
 
 def registration_ledger(spark: SparkSession, root: str) -> DataFrame:
