@@ -8,16 +8,20 @@ micro-batch, against the state left by the earlier ones:
 * a request id decided by an earlier micro-batch is skipped (a replayed
   delivery changes nothing).
 
-Each micro-batch writes its decisions and accepted registrations into folders
-named by its batch id, replacing whatever a failed attempt left there, and
-reads state only from lower batch ids.  A re-run micro-batch, or a restart
-from the checkpoint, therefore writes the same rows once.  There is no
+Each micro-batch writes its decisions and accepted registrations into a new
+folder ``batch_id=<id>/attempt=<unique>``, never over an existing one, and
+reads state only from lower batch ids.  Readers take, per batch id, one
+attempt that finished (it has a ``_SUCCESS`` marker).  Attempts of one batch
+see the same earlier state, so they hold the same rows: a re-run micro-batch,
+or a restart from the checkpoint, counts once.  There is no
 watermark: a booking blocks repeats forever and late rows are judged on
 arrival, as the form does.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +29,6 @@ from meetinghouse import schemas
 from meetinghouse.operators import registrations as RG
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -52,13 +50,36 @@ def stream_table(spark: SparkSession, root: str, name: str, schema=None,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def _earlier(spark: SparkSession, folder: str, ddl: str, batch_id: int) -> DataFrame | None:
-    """What micro-batches before ``batch_id`` wrote under ``folder``."""
-    if not _exists(spark, folder):
+def _finished_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Per batch id, the first finished attempt folder under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for status in found:
+        attempt_dir = status.getPath().getParent()
+        batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        path = attempt_dir.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return chosen
+
+
+def read_batches(spark: SparkSession, folder: str, ddl: str,
+                 before: int | None = None) -> DataFrame | None:
+    """The rows of one finished attempt per batch id (ids below ``before``),
+    or None when there are none."""
+    chosen = {b: p for b, p in _finished_attempts(spark, folder).items()
+              if before is None or b < before}
+    if not chosen:
         return None
-    df = (spark.read.schema(schemas.from_ddl(ddl + ", batch_id bigint"))
-          .option("basePath", folder).parquet(folder))
-    return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
+    schema = schemas.from_ddl(ddl)
+    return spark.read.schema(schema).parquet(*[chosen[b] for b in sorted(chosen)])
+
+
+def _attempt_path(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
 
 DECISION_SCHEMA = ("request_id bigint, event_id bigint, email string, outcome string,"
@@ -72,14 +93,15 @@ def admission_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: s
                     enforce_limits: bool) -> None:
     """Decide one micro-batch against the state of the earlier ones."""
     dec_dir, reg_dir = f"{out}/decisions", f"{out}/registrations_added"
-    decided = _earlier(spark, dec_dir, DECISION_SCHEMA, batch_id)
-    added = _earlier(spark, reg_dir, REGISTRATION_DDL, batch_id)
+    decided = read_batches(spark, dec_dir, DECISION_SCHEMA, before=batch_id)
+    added = read_batches(spark, reg_dir, REGISTRATION_DDL, before=batch_id)
     regs = registrations if added is None else registrations.unionByName(added)
     fresh = batch if decided is None else batch.join(decided.select("request_id"), "request_id",
                                                       "left_anti")
     result = RG.admit_registrations(fresh, events, members, regs, enforce_limits=enforce_limits)
-    result.decisions.write.mode("overwrite").parquet(f"{dec_dir}/batch_id={batch_id}")
-    result.new_registrations.write.mode("overwrite").parquet(f"{reg_dir}/batch_id={batch_id}")
+    # Registrations first: a decisions attempt is only trusted once both exist.
+    result.new_registrations.write.mode("errorifexists").parquet(_attempt_path(reg_dir, batch_id))
+    result.decisions.write.mode("errorifexists").parquet(_attempt_path(dec_dir, batch_id))
 
 
 def admit_stream(spark: SparkSession, requests: DataFrame, events: DataFrame, members: DataFrame,
@@ -102,15 +124,14 @@ def admit_stream(spark: SparkSession, requests: DataFrame, events: DataFrame, me
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
     """Every decision written so far, one row per request id."""
-    return (spark.read.schema(schemas.from_ddl(DECISION_SCHEMA + ", batch_id bigint"))
-            .option("basePath", f"{out}/decisions").parquet(f"{out}/decisions").drop("batch_id"))
+    df = read_batches(spark, f"{out}/decisions", DECISION_SCHEMA)
+    return df if df is not None else spark.createDataFrame([], schemas.from_ddl(DECISION_SCHEMA))
 
 
 def read_added(spark: SparkSession, out: str) -> DataFrame:
     """Every registration the stream has accepted so far."""
-    return (spark.read.schema(schemas.from_ddl(REGISTRATION_DDL + ", batch_id bigint"))
-            .option("basePath", f"{out}/registrations_added")
-            .parquet(f"{out}/registrations_added").drop("batch_id"))
+    df = read_batches(spark, f"{out}/registrations_added", REGISTRATION_DDL)
+    return df if df is not None else spark.createDataFrame([], schemas.from_ddl(REGISTRATION_DDL))
 
 
 def demand_stream(spark: SparkSession, requests: DataFrame, out: str, checkpoint: str,
@@ -121,7 +142,7 @@ def demand_stream(spark: SparkSession, requests: DataFrame, out: str, checkpoint
     aggregate: requests and first/last ``ts`` per event over distinct request
     ids, and people per event over distinct (event, email) pairs.  Nothing is
     dropped for lateness.  Each micro-batch writes the complete tally (one row
-    per event) into a folder named by its batch id; returns both queries.
+    per event) into a new attempt folder of its batch id; returns both queries.
     """
     tally = (requests.dropDuplicates(["request_id"]).groupBy("event_id")
              .agg(F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"),
@@ -131,7 +152,7 @@ def demand_stream(spark: SparkSession, requests: DataFrame, out: str, checkpoint
     queries = []
     for name, df in (("tally", tally), ("people", people)):
         def sink(batch: DataFrame, batch_id: int, name=name) -> None:
-            batch.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            batch.write.mode("errorifexists").parquet(_attempt_path(f"{out}/{name}", batch_id))
         w = (df.writeStream.outputMode("complete").foreachBatch(sink)
              .option("checkpointLocation", f"{checkpoint}/{name}"))
         w = w.trigger(availableNow=True) if available_now else w
@@ -139,11 +160,10 @@ def demand_stream(spark: SparkSession, requests: DataFrame, out: str, checkpoint
     return queries
 
 
-def _latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    df = (spark.read.schema(schemas.from_ddl(schema + ", batch_id bigint"))
-          .option("basePath", folder).parquet(folder))
-    last = df.agg(F.max("batch_id")).scalar()
-    return df.filter(F.col("batch_id") == last).drop("batch_id")
+def _latest(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """The complete tally of the last finished micro-batch."""
+    chosen = _finished_attempts(spark, folder)
+    return spark.read.schema(schemas.from_ddl(ddl)).parquet(chosen[max(chosen)])
 
 
 def read_demand(spark: SparkSession, out: str) -> DataFrame:
