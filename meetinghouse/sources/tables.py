@@ -64,3 +64,11 @@ def conform_events(raw: DataFrame) -> DataFrame:
         else:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*out)
+
+
+def conform_event_tables(*raw: DataFrame) -> DataFrame:
+    """Several event tables, each in any older layout, as one current table."""
+    out = conform_events(raw[0])
+    for more in raw[1:]:
+        out = out.unionByName(conform_events(more))
+    return out
