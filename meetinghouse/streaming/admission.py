@@ -5,8 +5,10 @@ micro-batch, against the state left by the earlier ones:
 
 * the registrations table is the stored table plus every registration that an
   earlier micro-batch accepted;
-* a request id decided by an earlier micro-batch is skipped (a replayed
-  delivery changes nothing).
+* a request id seen before is dropped by the stream itself
+  (``dropDuplicates`` keeps the seen ids in the state store, restored from the
+  checkpoint), so a replayed delivery changes nothing and no micro-batch has
+  to re-read earlier decisions.
 
 Each micro-batch writes its decisions and accepted registrations into a new
 folder ``batch_id=<id>/attempt=<unique>``, never over an existing one, and
@@ -91,14 +93,13 @@ REGISTRATION_DDL = ("registration_id bigint, event_id bigint, name string, email
 def admission_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                     events: DataFrame, members: DataFrame, registrations: DataFrame,
                     enforce_limits: bool) -> None:
-    """Decide one micro-batch against the state of the earlier ones."""
+    """Decide one micro-batch of first-seen requests against the state of the
+    earlier ones.  Running it again for the same batch id writes a second,
+    identical attempt, of which readers take one."""
     dec_dir, reg_dir = f"{out}/decisions", f"{out}/registrations_added"
-    decided = read_batches(spark, dec_dir, DECISION_SCHEMA, before=batch_id)
     added = read_batches(spark, reg_dir, REGISTRATION_DDL, before=batch_id)
     regs = registrations if added is None else registrations.unionByName(added)
-    fresh = batch if decided is None else batch.join(decided.select("request_id"), "request_id",
-                                                      "left_anti")
-    result = RG.admit_registrations(fresh, events, members, regs, enforce_limits=enforce_limits)
+    result = RG.admit_registrations(batch, events, members, regs, enforce_limits=enforce_limits)
     # Registrations first: a decisions attempt is only trusted once both exist.
     result.new_registrations.write.mode("errorifexists").parquet(_attempt_path(reg_dir, batch_id))
     result.decisions.write.mode("errorifexists").parquet(_attempt_path(dec_dir, batch_id))
@@ -116,7 +117,7 @@ def admit_stream(spark: SparkSession, requests: DataFrame, events: DataFrame, me
         admission_batch(spark, batch, batch_id, out, events, members, registrations,
                         enforce_limits)
 
-    writer = (requests.writeStream.foreachBatch(run)
+    writer = (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

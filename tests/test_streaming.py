@@ -80,8 +80,8 @@ def test_rerun_of_a_micro_batch_is_idempotent(spark, scratch):
     for _ in range(2):
         ST.admission_batch(spark, batch, 0, out, events, members, regs, False)
     assert ST.read_decisions(spark, out).count() == 12
-    ST.admission_batch(spark, batch, 1, out, events, members, regs, False)
-    assert ST.read_decisions(spark, out).count() == 12
+    assert ST.read_added(spark, out).count() == \
+        sum(1 for r in ST.read_decisions(spark, out).collect() if r.outcome == "accepted")
 
 
 def test_demand_stream_counts_replays_once(spark, scratch):
