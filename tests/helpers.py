@@ -19,5 +19,6 @@ def reg(rid, event_id, email="a@example.org", people=1, name="Ann", phone="04000
     return (rid, event_id, name, email, phone, people, people, 0)
 
 
+# Names, emails, phones and passwords in these tests are made up for the tests.
 def member(uid, email="a@example.org", name="Ann", phone="0400000001", password="x"):
     return (uid, name, email, password, phone)

@@ -78,6 +78,7 @@ def _admit(spark, requests, events, members, regs, limits):
     return result, {r.request_id: r.outcome for r in result.decisions.collect()}
 
 
+# Sign-up requests below are made up for the tests.
 def _req(rid, eid, email="a@example.org", name="Ann", phone="0400000001", n="1", a="1", c="0",
          ts=None):
     return (rid, ts or T0 + datetime.timedelta(minutes=rid), eid, name, email, phone, n, a, c)

@@ -14,6 +14,7 @@ T0 = datetime.datetime(2024, 1, 10, 9, 0)
 
 
 def _requests(n):
+    """Made-up sign-up requests: repeated people, wrong phones, late rows."""
     rows = []
     for i in range(1, n + 1):
         email = f"m{i % 6}@example.org"
