@@ -57,6 +57,19 @@ def _with_counts(events: DataFrame, regs: DataFrame) -> DataFrame:
             .drop("__n"))
 
 
+def event_capacity(events: DataFrame, regs: DataFrame) -> DataFrame:
+    """Per upcoming event with a guest limit: registration rows, places left
+    (never below zero) and the share of the limit taken."""
+    limited = (events.filter(F.col("category") == "upcoming")
+               .select("event_id", "title", C.guest_limit("guest_limit").alias("limit"))
+               .filter(F.col("limit").isNotNull()))
+    counted = _with_counts(limited, regs.select("event_id"))
+    return counted.select(
+        "event_id", "title", "limit", "registered_count",
+        F.greatest(F.col("limit") - F.col("registered_count"), F.lit(0)).alias("places_left"),
+        (F.col("registered_count") / F.col("limit")).alias("fill_ratio"))
+
+
 def readable_cutoff(c: str | Column = "cutoff_date") -> Column:
     """True when the cutoff is absent (NULL, empty, ``Not Provided``) or a valid date."""
     c = C.col(c)

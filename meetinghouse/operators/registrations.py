@@ -73,6 +73,21 @@ def member_history(members: DataFrame, regs: DataFrame, events: DataFrame) -> Da
             .select("user_id", "registration_id", "event_id", "title", "uploaded_at"))
 
 
+def member_booking_totals(members: DataFrame, regs: DataFrame) -> DataFrame:
+    """Per member (exact email): bookings, distinct events and people booked,
+    0 for members who never booked.  Registrations are summed per email and
+    event first, so a prolific booker is reduced on the map side."""
+    per_event = regs.groupBy("email", "event_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("num_people").alias("__p"))
+    per_email = per_event.groupBy("email").agg(
+        F.sum("__n").alias("bookings"), F.count(F.lit(1)).alias("events"),
+        F.sum("__p").alias("people"))
+    return (members.select("user_id", "email").join(per_email, "email", "left")
+            .select("user_id", "email",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("bookings", "events", "people")]))
+
+
 def verify_identity(requests: DataFrame, members: DataFrame) -> DataFrame:
     """``not_member`` for an unknown email; ``mismatch`` unless name and phone
     also equal the member's, byte for byte; else ``match``."""

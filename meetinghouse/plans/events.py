@@ -64,6 +64,13 @@ def registration_counts(spark: SparkSession, root: str) -> DataFrame:
                                   table(spark, root, "registrations", "event_id", "num_people"))
 
 
+def event_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """How full each limited upcoming event is."""
+    return EV.event_capacity(table(spark, root, "club_events", "event_id", "title", "category",
+                                   "guest_limit"),
+                             table(spark, root, "registrations", "event_id"))
+
+
 def events_by_category(spark: SparkSession, root: str, category: str = "upcoming") -> DataFrame:
     """One category's listing, newest upload first, with its position."""
     out = EV.events_by_category(table(spark, root, "club_events"), category)
@@ -196,6 +203,14 @@ SELECT e.event_id, CAST(coalesce(c.n, 0) AS BIGINT) AS registered_count,
 FROM club_events e LEFT JOIN c USING (event_id)
 """
 
+EVENT_CAPACITY_SQL = f"""
+WITH c AS (SELECT event_id, count(*) AS n FROM registrations GROUP BY event_id),
+e AS (SELECT event_id, title, {_LIMIT} AS lim FROM club_events WHERE category = 'upcoming')
+SELECT e.event_id, e.title, e.lim AS "limit", CAST(coalesce(c.n, 0) AS BIGINT) AS registered_count,
+       greatest(e.lim - coalesce(c.n, 0), 0) AS places_left, coalesce(c.n, 0) / e.lim AS fill_ratio
+FROM e LEFT JOIN c USING (event_id) WHERE e.lim > 0
+"""
+
 EVENTS_BY_CATEGORY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY uploaded_at DESC NULLS LAST, event_id) AS BIGINT) AS position,
        event_id, title, description, file_path, date, time, uploaded_at

@@ -38,6 +38,13 @@ def member_history(spark: SparkSession, root: str) -> DataFrame:
                              table(spark, root, "club_events", "event_id", "title", "uploaded_at"))
 
 
+def member_booking_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings, events and people per member."""
+    return RG.member_booking_totals(table(spark, root, "members", "user_id", "email"),
+                                    table(spark, root, "registrations", "event_id", "email",
+                                          "num_people"))
+
+
 def identity_check(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct sign-up request's identity check against the members."""
     reqs = TB.distinct_requests(table(spark, root, "signup_requests", "request_id", "email",
@@ -168,6 +175,14 @@ SELECT m.user_id, r.registration_id, r.event_id, e.title, e.uploaded_at
 FROM registrations r JOIN members m ON r.email = m.email JOIN club_events e ON r.event_id = e.event_id
 """
 
+MEMBER_BOOKING_TOTALS_SQL = """
+WITH r AS (SELECT email, count(*) AS bookings, count(DISTINCT event_id) AS events,
+                  sum(num_people) AS people FROM registrations GROUP BY email)
+SELECT m.user_id, m.email, CAST(coalesce(r.bookings, 0) AS BIGINT) AS bookings,
+       CAST(coalesce(r.events, 0) AS BIGINT) AS events, CAST(coalesce(r.people, 0) AS BIGINT) AS people
+FROM members m LEFT JOIN r ON m.email = r.email
+"""
+
 IDENTITY_CHECK_SQL = """
 WITH r AS (SELECT DISTINCT request_id, email, name, phone FROM signup_requests)
 SELECT r.request_id, m.user_id,
