@@ -16,6 +16,7 @@ Capacity always counts registration rows, not people.
 
 from __future__ import annotations
 
+import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +31,7 @@ CATEGORIES = ("upcoming", "past")
 
 def _day(as_of: str) -> str:
     """The run date as yyyy-MM-dd text (validated)."""
-    import datetime as _dt
-    return _dt.date.fromisoformat(str(as_of)).isoformat()
+    return datetime.date.fromisoformat(str(as_of)).isoformat()
 
 
 def registration_counts(events: DataFrame, regs: DataFrame) -> DataFrame:
@@ -312,8 +312,7 @@ class Purged(NamedTuple):
 def purge_expired_events(events: DataFrame, as_of: str, grace_days: int = 3) -> Purged:
     """Remove events whose cutoff text is <= ``as_of`` minus ``grace_days``
     (byte order), whatever the category; NULL cutoffs stay.  Idempotent."""
-    import datetime as _dt
-    d = (_dt.date.fromisoformat(str(as_of)) - _dt.timedelta(days=grace_days)).isoformat()
+    d = (datetime.date.fromisoformat(str(as_of)) - datetime.timedelta(days=grace_days)).isoformat()
     expired = F.col("cutoff_date").isNotNull() & (F.col("cutoff_date") <= d)
     return Purged(events.filter(~expired), events.filter(expired).select("event_id", "cutoff_date"))
 
@@ -323,7 +322,8 @@ def delete_events(events: DataFrame, regs: DataFrame, keys: DataFrame) -> Ingest
     ``removed`` or ``unknown`` and the bookings left behind."""
     ids = keys.select("event_id").distinct()
     gone = TB.delete_by_key(events, ids, "event_id")
-    orphaned = regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("__n"))
+    orphaned = (regs.select("event_id").join(ids, "event_id", "left_semi")
+                .groupBy("event_id").agg(F.count(F.lit(1)).alias("__n")))
     outcomes = (ids.join(events.select("event_id", F.lit(True).alias("__known")), "event_id", "left")
                 .join(orphaned, "event_id", "left")
                 .select("event_id",
