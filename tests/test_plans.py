@@ -38,3 +38,20 @@ def test_no_cartesian_products_or_python(spark, root, job):
 def test_python_only_for_unicode_names(spark, root):
     plan = _plan(media.safe_media_names(spark, root))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def _final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return _plan(df)
+
+
+def test_nested_lists_are_sorted_in_chunks_first(spark, root):
+    plan = _final_plan(registrations.registrations_by_event(spark, root))
+    chunk_aggs = [line for line in plan.splitlines()
+                  if "ObjectHashAggregate" in line and "__chunk" in line.split("functions=")[0]]
+    assert chunk_aggs, "bookings are first grouped per (event, chunk of ids)"
+
+
+def test_album_rule_limits_rows_before_the_shuffle(spark, root):
+    plan = _final_plan(media.album_first_images(spark, root))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
