@@ -33,13 +33,23 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return path
 
 
-def publish_snapshot(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def publish_snapshot(tables: dict[str, DataFrame], root: str,
+                     concurrent: int = 1) -> dict[str, str]:
     """Write several tables that change together into one new snapshot folder.
 
     Readers are handed ``root`` only after every table in it is written; a
-    ``_PUBLISHED`` marker records that the snapshot is complete.
+    ``_PUBLISHED`` marker records that the snapshot is complete.  With
+    ``concurrent`` > 1, independent tables are written as concurrent Spark
+    jobs (from that many threads), so small outputs share the cluster.
     """
-    paths = {name: write_table(df, root, name) for name, df in tables.items()}
+    if concurrent > 1:
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=concurrent) as pool:
+            futures = {name: pool.submit(write_table, df, root, name)
+                       for name, df in tables.items()}
+            paths = {name: f.result() for name, f in futures.items()}
+    else:
+        paths = {name: write_table(df, root, name) for name, df in tables.items()}
     spark = next(iter(tables.values())).sparkSession
     listing = "".join(f"{name}\t{path}\n" for name, path in sorted(paths.items()))
     write_text_file(spark, f"{root.rstrip('/')}/_PUBLISHED", listing)
