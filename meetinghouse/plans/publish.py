@@ -18,6 +18,6 @@ def publish(spark: SparkSession, label: str, tables: dict[str, DataFrame],
     """Write ``tables`` into a new snapshot folder (under the shared checkpoint
     root unless ``root`` is given) and return them as read back."""
     folder = root or run_folder(spark, label)
-    paths = publish_snapshot(tables, folder)
+    paths = publish_snapshot(tables, folder, concurrent=min(4, len(tables)))
     return {name: spark.read.schema(tables[name].schema).parquet(path)
             for name, path in paths.items()}
