@@ -119,3 +119,14 @@ def test_search_rows_single_cell_match(spark):
                                "id int, a string, b string")
     assert sorted(r.id for r in TB.search_rows(df, "Ann", ["a", "b"]).collect()) == [1, 2]
     assert TB.search_rows(df, "", ["a", "b"]).count() == 4
+
+
+def test_publish_snapshot_writes_every_table_and_a_listing(spark, scratch):
+    tables_in = {f"t{i}": spark.range(i + 1).withColumnRenamed("id", "v") for i in range(5)}
+    folder = os.path.join(scratch, "snap")
+    paths = sinks.publish_snapshot(tables_in, folder, concurrent=3)
+    assert sorted(paths) == sorted(tables_in)
+    for name, path in paths.items():
+        assert spark.read.parquet(path).count() == int(name[1:]) + 1
+    listing = open(os.path.join(folder, "_PUBLISHED"), encoding="utf-8").read().splitlines()
+    assert [line.split("\t")[0] for line in listing] == sorted(tables_in)
