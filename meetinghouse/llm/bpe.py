@@ -18,16 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meetinghouse.llm.tokens import (WordEncoder, id_bytes, load_tokenizer, special_tokens,
-                                     text_bytes, text_slices)
-
-
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies:
-    itself if visible in Latin-1, else the next free one from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in visible else chr(next(others)) for b in range(256)]
+from meetinghouse.llm.tokens import (WordEncoder, byte_symbols, id_bytes, load_tokenizer,
+                                     special_tokens, text_bytes, text_slices)
 
 
 class Backtracker:

@@ -125,13 +125,43 @@ class WordEncoder:
         return ids, ends[np.searchsorted(bounds, rows)]
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies:
+    itself if visible in Latin-1, else the next free one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in visible else chr(next(others)) for b in range(256)]
+
+
 @lru_cache(maxsize=4)
 def library_encoder(path: str) -> WordEncoder:
-    """A worker's encoder for a tokenizer file, kept between tasks."""
+    """A worker's encoder for a byte-level tokenizer file, kept between tasks.
+
+    Words of Latin letters, with full stops or commas after them, go straight to
+    the library's BPE model; all others through its whole pipeline.  Tokenizers
+    with a normalizer are taken to lower-case words and to drop white space.
+    """
     tokenizer = load_tokenizer(path)
+    tokenize, folds = tokenizer.model.tokenize, tokenizer.normalizer is not None
+    symbols = str.maketrans(dict(enumerate(byte_symbols())))
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded: list = [None] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            space = word[:1] == " "
+            core = word[space:].rstrip(".,")
+            if not core.isalpha() or max(core) >= "\u0100":
+                others.append(i)
+                continue
+            tail = word[space + len(core):]
+            core = core.lower() if folds else word[:space + len(core)]
+            tokens = tokenize(core.encode().decode("latin-1").translate(symbols))
+            encoded[i] = [t.id for t in (tokens + tokenize(tail) if tail else tokens)]
+        found = tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, ids in zip(others, found):
+            encoded[i] = ids.ids
+        return encoded
 
     return WordEncoder(encode_words, special_tokens(tokenizer))
 
