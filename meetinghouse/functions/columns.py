@@ -34,11 +34,12 @@ def is_ascii_digits(c: str | Column) -> Column:
     return col(c).rlike(_DIGITS)
 
 
-def parse_count(c: str | Column) -> Column:
-    """A party count typed into a form: NULL or blank is 0, digits are the
-    number, anything else (``two``, ``-1``, ``3.0``, full-width digits) is NULL."""
+def parse_count(c: str | Column, blank_is_zero: bool = True) -> Column:
+    """A party count typed into a form: NULL or empty is 0, digits are the
+    number, anything else (``two``, ``-1``, ``3.0``, full-width digits) is NULL.
+    White space alone counts as empty unless ``blank_is_zero`` is off."""
     t = strip_ws(c)
-    return (F.when(col(c).isNull() | (t == ""), F.lit(0))
+    return (F.when(col(c).isNull() | ((t if blank_is_zero else col(c)) == ""), F.lit(0))
             .when(is_ascii_digits(t), t.try_cast("int")))
 
 

@@ -220,11 +220,13 @@ def _now_ts(now: str) -> Column:
     return F.lit(now).cast("timestamp_ntz")
 
 
-def ingest_events(events: DataFrame, batch: DataFrame, now: str) -> Ingested:
+def ingest_events(events: DataFrame, batch: DataFrame, now: str,
+                  registrations: DataFrame) -> Ingested:
     """Validate event upload forms and append the accepted ones.
 
     outcome: ``missing_fields`` (title, category or image name NULL or empty),
-    ``bad_category``, or ``accepted``.  Accepted forms get new event ids, the
+    ``bad_category``, or ``accepted``.  Accepted forms get event ids that no row of
+    ``registrations`` uses, the
     upload time ``now``, the image stored under its safe name, and a limit of
     ``0`` when the field is absent.
     """
@@ -237,7 +239,7 @@ def ingest_events(events: DataFrame, batch: DataFrame, now: str) -> Ingested:
         .when(~F.col("category").isin(*CATEGORIES), "bad_category")
         .otherwise("accepted"))
     accepted = TB.assign_ids(judged.filter(F.col("outcome") == "accepted"), ["request_id"],
-                             "event_id", events, "event_id")
+                             "event_id", events, "event_id", ((registrations, "event_id"),))
     accepted = (accepted.withColumn("new_file_path", media_path("__image"))
                 .withColumn("new_guest_limit", F.coalesce("guest_limit", F.lit("0"))))
     new_rows = accepted.select(
@@ -251,7 +253,8 @@ def ingest_events(events: DataFrame, batch: DataFrame, now: str) -> Ingested:
     return Ingested(events.unionByName(new_rows), outcomes)
 
 
-def ingest_past_events(events: DataFrame, batch: DataFrame, now: str) -> Ingested:
+def ingest_past_events(events: DataFrame, batch: DataFrame, now: str,
+                       registrations: DataFrame) -> Ingested:
     """Record past events from photo sets (``files``: array of upload names).
 
     Empty names are skipped; each other file is stored as ``uploads/`` plus the
@@ -263,7 +266,8 @@ def ingest_past_events(events: DataFrame, batch: DataFrame, now: str) -> Ingeste
     files = files.withColumn("path", media_path(C.after_last_slash("name")))
     lists = TB.ordered_list(files, ["request_id"], "pos", F.col("path"), "__paths")
     stored = TB.attach_list(batch, "request_id", lists, "request_id", "__paths")
-    stored = TB.assign_ids(stored, ["request_id"], "event_id", events, "event_id")
+    stored = TB.assign_ids(stored, ["request_id"], "event_id", events, "event_id",
+                           ((registrations, "event_id"),))
     stored = (stored.withColumn("file_path", F.coalesce(F.get("__paths", 0), F.lit("")))
               .withColumn("extra_images", C.join_list("__paths"))
               .withColumn("image_count", F.size("__paths").cast("int")))
@@ -277,6 +281,19 @@ def ingest_past_events(events: DataFrame, batch: DataFrame, now: str) -> Ingeste
     return Ingested(events.unionByName(new_rows), outcomes)
 
 
+# What the edit form shows besides the event's id; the last two as dates.
+EDIT_FORM = ("title", "description", "date", "time", "publish_date_from", "cutoff_date")
+
+
+def edit_form(events: DataFrame, asked: DataFrame) -> DataFrame:
+    """The edit form of every event id in ``asked``; ``found`` is false and the
+    fields are NULL for unknown ids.  Publish and cutoff dates are given as
+    yyyy-MM-dd, or NULL if the stored text is no valid date."""
+    found = TB.lookup(events, asked, "event_id", list(EDIT_FORM))
+    dates = {c: C.date_text(C.valid_date(c)) for c in EDIT_FORM[-2:]}
+    return found.withColumns(dates).select("event_id", "found", *EDIT_FORM)
+
+
 # Columns an edit overwrites; the last five turn blank into NULL.
 EDITED = ("title", "description", "publish_date_from", "cutoff_date", "guest_limit", "date", "time")
 _BLANKABLE = ("publish_date_from", "cutoff_date", "guest_limit", "date", "time")

@@ -100,7 +100,7 @@ def ingest_albums(albums: DataFrame, images: DataFrame, batch: DataFrame, now: s
         "outcome", F.when(F.col("cover").isNull() | (F.col("cover") == ""), "no_cover")
         .otherwise("accepted"))
     accepted = TB.assign_ids(judged.filter(F.col("outcome") == "accepted"), ["request_id"],
-                             "id", albums, "id")
+                             "id", albums, "id", ((images, "album_id"),))
     accepted = accepted.withColumn(
         "uploaded_at", F.when(F.coalesce(F.length("uploaded_at"), F.lit(0)) >= 10,
                               F.col("uploaded_at")).otherwise(stamp))
@@ -184,7 +184,8 @@ class ArticleIngest(NamedTuple):
 def ingest_articles(articles: DataFrame, images: DataFrame, batch: DataFrame) -> ArticleIngest:
     """Publish posts (``files`` array) as articles with new ids N, and each
     non-empty file as an image named ``<N>_<name>`` exactly as given."""
-    posts = TB.assign_ids(batch, ["request_id"], "new_id", articles, "id")
+    posts = TB.assign_ids(batch, ["request_id"], "new_id", articles, "id",
+                          ((images, "article_id"),))
     files = posts.select("request_id", "new_id",
                          F.posexplode(F.coalesce("files", C.empty_strings())).alias("pos", "name"))
     files = files.filter(F.col("name") != "").withColumn(

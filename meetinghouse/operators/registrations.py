@@ -149,12 +149,24 @@ def upcoming_rosters_by_event(regs: DataFrame, events: DataFrame, members: DataF
 COUNT_FIELDS = ("num_people", "adults", "children")
 
 
+def bookings_with_person_totals(regs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each registration with its event title (NULL for deleted events) and the
+    totals of its email over all registrations: bookings, events, people, names."""
+    # Two steps of plain sums instead of distinct counts over one shuffle of all rows.
+    per_name = regs.groupBy("email", "event_id", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("num_people").alias("people"))
+    totals = per_name.groupBy("email").agg(
+        F.sum("n").alias("person_bookings"), F.count_distinct("event_id").alias("person_events"),
+        F.sum("people").alias("person_people"), F.count_distinct("name").alias("person_names"))
+    return (regs.join(totals, "email").join(events.select("event_id", "title"), "event_id", "left")
+            .select("registration_id", "email", "event_id", "title", "name", "num_people",
+                    "person_bookings", "person_events", "person_people", "person_names"))
+
+
 def parse_counts(requests: DataFrame) -> DataFrame:
     """The three party counts as integers (NULL when not a number) and
     ``valid`` when all three parse."""
-    out = requests
-    for c in COUNT_FIELDS:
-        out = out.withColumn(c, C.parse_count(c))
+    out = requests.withColumns({c: C.parse_count(c, blank_is_zero=False) for c in COUNT_FIELDS})
     return out.withColumn("valid", F.col("num_people").isNotNull()
                           & F.col("adults").isNotNull() & F.col("children").isNotNull())
 

@@ -79,19 +79,26 @@ def sequence_rows(df: DataFrame, order: list[str | Column], out: str, start: Col
             .drop("__mono", "__pid", "__idx", "__off"))
 
 
-def high_water(existing: DataFrame, id_col: str) -> Column:
-    """The largest id issued in ``existing`` (0 when empty), as a scalar subquery."""
-    return existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
+def high_water(ids: list[Column]) -> Column:
+    """The largest of several scalar subqueries on ids, 0 when all are empty."""
+    return F.greatest(F.lit(0).cast("bigint"), *ids)
+
+
+def largest(df: DataFrame, column: str) -> Column:
+    """The largest value of an id column (NULL when empty), as a scalar subquery."""
+    return df.agg(F.max(column).cast("bigint")).scalar()
 
 
 def assign_ids(df: DataFrame, order: list[str | Column], id_col: str, existing: DataFrame,
-               existing_id: str) -> DataFrame:
-    """Give rows new ids above every id in ``existing``, increasing in ``order``.
+               existing_id: str, references: tuple[tuple[DataFrame, str], ...] = ()) -> DataFrame:
+    """Give rows new ids above every id ever issued, increasing in ``order``.
 
-    The high-water mark is one aggregate over the existing ids, planned as a
-    scalar subquery.
+    Deletes don't cascade, so rows that refer to a deleted parent stay.
+    ``references`` names the (table, column) pairs that refer to these ids: new
+    ids start above those too, or a new parent would inherit old children.
     """
-    return sequence_rows(df, order, id_col, start=high_water(existing, existing_id) + 1)
+    issued = [largest(t, c) for t, c in ((existing, existing_id), *references)]
+    return sequence_rows(df, order, id_col, start=high_water(issued) + 1)
 
 
 def running_count(df: DataFrame, group: list[str], order: str, flag: str | Column,

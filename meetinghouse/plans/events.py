@@ -84,6 +84,12 @@ def event_category_lookup(spark: SparkSession, root: str) -> DataFrame:
                              table(spark, root, "registrations", "event_id"))
 
 
+def event_edit_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The edit form's fields for every event that sign-up requests name."""
+    asked = table(spark, root, "signup_requests", "event_id").distinct()
+    return EV.edit_form(table(spark, root, "club_events", *EV.EDIT_FORM, "event_id"), asked)
+
+
 def event_search(spark: SparkSession, root: str, term: str = "fest") -> DataFrame:
     """Upcoming event cards matching ``term``."""
     return EV.search_events(table(spark, root, "club_events"), term).select(

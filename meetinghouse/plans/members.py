@@ -13,7 +13,7 @@ from meetinghouse.operators import members as MB
 from meetinghouse.operators import tables as TB
 from meetinghouse.plans.common import table
 from meetinghouse.plans.publish import publish
-from meetinghouse.session import hash_iterations, run_folder
+from meetinghouse.session import run_folder
 from meetinghouse.sources.sinks import export_directory, read_csv_exact
 
 
@@ -60,13 +60,22 @@ def member_lookup(spark: SparkSession, root: str) -> DataFrame:
                             table(spark, root, "members", "user_id", "name", "email", "phone"))
 
 
+def member_contact_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The contact details of every member that a family names, with a flag for unknown ids."""
+    asked = table(spark, root, "families", "user_id").distinct()
+    found = TB.lookup(table(spark, root, "members", "user_id", "name", "email", "phone"), asked,
+                      "user_id", ["name", "email", "phone"])
+    return found.select("user_id", "found", "name", "email", "phone")
+
+
 def interest_tokens(spark: SparkSession, root: str) -> DataFrame:
     """The interest values each membership form would store."""
     forms = TB.distinct_requests(table(spark, root, "applications", "request_id", "interests"))
     return forms.select("request_id", C.split_list("interests").alias("tokens"))
 
 
-def credential_hashing(spark: SparkSession, root: str) -> DataFrame:
+def credential_hashing(spark: SparkSession, root: str,
+                       iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Salted one-way hashes of a member file's plain passwords.
 
     The hashes are written once and read back, so every consumer sees the
@@ -74,30 +83,33 @@ def credential_hashing(spark: SparkSession, root: str) -> DataFrame:
     rows = table(spark, root, "member_imports", "user_id", "password").filter(
         F.col("password").isNotNull())
     hashed = hash_credentials(rows, "password", "user_id", out="password_hash",
-                              iterations=hash_iterations(spark, DEFAULT_ITERATIONS))
+                              iterations=iterations)
     return publish(spark, "credential-hashing", {"member_credentials": hashed})[
         "member_credentials"]
 
 
-def member_file_import(spark: SparkSession, root: str) -> DataFrame:
+def member_file_import(spark: SparkSession, root: str,
+                       iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Load the member file into members and write the new members snapshot,
     with the replaced members' old and new ids and the rejected rows."""
     result = MB.import_members(table(spark, root, "members"),
                                table(spark, root, "member_imports"),
-                               iterations=hash_iterations(spark, DEFAULT_ITERATIONS))
+                               table(spark, root, "families", "user_id"),
+                               iterations=iterations)
     written = publish(spark, "member-file-import", {
         "members": result.members, "replaced_members": result.replaced,
         "rejected_member_rows": result.rejected})
     return written["members"]
 
 
-def member_onboarding(spark: SparkSession, root: str) -> DataFrame:
+def member_onboarding(spark: SparkSession, root: str,
+                      iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Turn membership forms into members, families and interests, written
     together as one snapshot of appended rows; returns each form's outcome."""
     result = MB.onboard_members(table(spark, root, "members"), table(spark, root, "families"),
                                 table(spark, root, "interests"),
                                 table(spark, root, "applications"),
-                                iterations=hash_iterations(spark, DEFAULT_ITERATIONS))
+                                iterations=iterations)
     written = publish(spark, "member-onboarding", {
         "onboarding_outcomes": result.outcomes, "members_added": result.members,
         "families_added": result.families, "interests_added": result.interests})
@@ -106,6 +118,11 @@ def member_onboarding(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Plain-SQL statements of the same results -------------------------------
 
+MEMBER_CONTACT_BY_ID_SQL = """
+SELECT f.user_id, m.user_id IS NOT NULL AS found, m.name, m.email, m.phone
+FROM (SELECT DISTINCT user_id FROM families) f LEFT JOIN members m ON f.user_id = m.user_id
+"""
+
 MEMBER_DIRECTORY_SQL = """
 SELECT m.user_id, f.family_id, 'M' || CAST(m.user_id AS VARCHAR) AS member_code, m.name, m.email,
        m.phone, coalesce(nullif(f.nearest_city, ''), 'N/A') AS nearest_city,

@@ -121,6 +121,13 @@ def party_clamp(spark: SparkSession, root: str) -> DataFrame:
                          clamped["children"].alias("children"))
 
 
+def registrations_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """Every booking beside its person's totals, to spot people who book for others."""
+    return RG.bookings_with_person_totals(
+        table(spark, root, "registrations", "registration_id", "email", "event_id", "name", "num_people"),
+        table(spark, root, "club_events", "event_id", "title"))
+
+
 def _admission(spark: SparkSession, root: str, enforce_limits: bool) -> RG.Admission:
     return RG.admit_registrations(
         table(spark, root, "signup_requests"),
@@ -235,10 +242,13 @@ _COUNT = ("CASE WHEN {c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g')
           " WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[0-9]+')"
           " THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS INTEGER) END")
 
+_COUNT_OR_EMPTY = "CASE WHEN {c} = '' THEN 0 WHEN trim({c}, ' \t\r\n') = '' THEN NULL ELSE (" + _COUNT + ") END"
+
 COUNT_PARSE_SQL = f"""
 WITH r AS (SELECT DISTINCT request_id, num_people, adults, children FROM signup_requests),
-p AS (SELECT request_id, {_COUNT.format(c='num_people')} AS num_people,
-             {_COUNT.format(c='adults')} AS adults, {_COUNT.format(c='children')} AS children FROM r)
+p AS (SELECT request_id, {_COUNT_OR_EMPTY.format(c='num_people')} AS num_people,
+             {_COUNT_OR_EMPTY.format(c='adults')} AS adults,
+             {_COUNT_OR_EMPTY.format(c='children')} AS children FROM r)
 SELECT *, num_people IS NOT NULL AND adults IS NOT NULL AND children IS NOT NULL AS valid FROM p
 """
 
@@ -248,6 +258,15 @@ a AS (SELECT request_id, num_people, least(adults, num_people) AS adults, childr
 SELECT request_id, num_people, adults, least(children, num_people - adults) AS children FROM a
 """
 
+REGISTRATIONS_BY_PERSON_SQL = """
+WITH t AS (SELECT email, count(*) AS person_bookings, count(DISTINCT event_id) AS person_events,
+                  CAST(sum(num_people) AS BIGINT) AS person_people, count(DISTINCT name) AS person_names
+           FROM registrations GROUP BY email)
+SELECT r.registration_id, r.email, r.event_id, e.title, r.name, r.num_people, t.person_bookings,
+       t.person_events, t.person_people, t.person_names
+FROM registrations r JOIN t ON r.email = t.email LEFT JOIN club_events e ON r.event_id = e.event_id
+"""
+
 SIGNUP_ADMISSION_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM signup_requests),
 j AS (

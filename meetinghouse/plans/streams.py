@@ -31,15 +31,21 @@ def run_admission_stream(spark: SparkSession, root: str, enforce_limits: bool,
     return out
 
 
-def signup_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Sign-up admission (no capacity or cutoff check) run as a stream."""
-    out = run_admission_stream(spark, root, enforce_limits=False)
+def signup_stream(spark: SparkSession, root: str, out: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sign-up admission (no capacity or cutoff check) run as a stream.
+
+    With the ``out`` folder of an earlier run it goes on where that one stopped."""
+    out = run_admission_stream(spark, root, False, out, max_files_per_trigger)
     return ST.read_decisions(spark, out).select("request_id", "event_id", "email", "outcome")
 
 
-def signup_stream_with_limits(spark: SparkSession, root: str) -> DataFrame:
-    """Capacity- and cutoff-checked sign-up admission run as a stream."""
-    out = run_admission_stream(spark, root, enforce_limits=True)
+def signup_stream_with_limits(spark: SparkSession, root: str, out: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Capacity- and cutoff-checked sign-up admission run as a stream.
+
+    With the ``out`` folder of an earlier run it goes on where that one stopped."""
+    out = run_admission_stream(spark, root, True, out, max_files_per_trigger)
     return ST.read_decisions(spark, out).select("request_id", "event_id", "email", "outcome")
 
 

@@ -19,11 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streams remember every request id: on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-HASH_ITERATIONS_KEY = "spark.meetinghouse.hashIterations"
-
-
 def build_session(master: str | None = None, app_name: str = "meetinghouse",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the package defaults applied."""
@@ -62,11 +62,6 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def hash_iterations(spark: SparkSession, default: int) -> int:
-    """The PBKDF2 work factor: the session setting if present, else ``default``."""
-    return int(spark.conf.get(HASH_ITERATIONS_KEY, str(default)))
-
-
 def materialize(df, label: str = "stage"):
     """Write ``df`` once to a new folder under the shared checkpoint root and
     read it back: the lineage is cut, every later use sees the same rows, and

@@ -18,8 +18,8 @@ CSV_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWh
 
 def read_csv_exact(spark: SparkSession, path: str, schema, **options) -> DataFrame:
     """Read a CSV written with ``CSV_EXACT``: a quoted empty cell is empty text,
-    an unquoted empty cell is NULL."""
-    return (spark.read.options(**CSV_EXACT, nullValue="\u0000", **options)
+    an unquoted empty cell is NULL.  Cells may hold line breaks."""
+    return (spark.read.options(**CSV_EXACT, nullValue="\u0000", multiLine=True, **options)
             .schema(schema).csv(path))
 
 

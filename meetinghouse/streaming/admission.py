@@ -98,7 +98,7 @@ def admission_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: s
     identical attempt, of which readers take one."""
     dec_dir, reg_dir = f"{out}/decisions", f"{out}/registrations_added"
     added = read_batches(spark, reg_dir, REGISTRATION_DDL, before=batch_id)
-    regs = registrations if added is None else registrations.unionByName(added)
+    regs = registrations if added is None else registrations.unionByName(added.select(registrations.columns))
     result = RG.admit_registrations(batch, events, members, regs, enforce_limits=enforce_limits)
     # Registrations first: a decisions attempt is only trusted once both exist.
     result.new_registrations.write.mode("errorifexists").parquet(_attempt_path(reg_dir, batch_id))

@@ -95,10 +95,10 @@ def test_ingest_events(spark):
                   [(1, "Gala", "", "upcoming", "2024-03-01", "", "", "", None, "C:/x/Fête photo.JPG"),
                    (2, "", "d", "past", None, None, None, None, "5", "a.png"),
                    (3, "Quiz", "d", "future", None, None, None, None, "5", "a.png")])
-    result = EV.ingest_events(events, batch, NOON)
+    result = EV.ingest_events(events, batch, NOON, frame(spark, "registrations", [reg(1, 40)]))
     got = {r.request_id: (r.outcome, r.new_file_path, r.guest_limit, r.event_id)
            for r in result.outcomes.collect()}
-    assert got[1] == ("accepted", "uploads/Fete_photo.JPG", "0", 8)
+    assert got[1] == ("accepted", "uploads/Fete_photo.JPG", "0", 41)
     assert got[2][0] == "missing_fields" and got[3][0] == "bad_category"
     assert result.table.count() == 2
 

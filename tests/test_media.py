@@ -54,7 +54,7 @@ def test_article_feed_and_ingest(spark):
                                            (2, None, None, None, None)])
     result = MD.ingest_articles(articles, images, batch)
     got = {r.request_id: (r.new_id, r.image_count, r.image_names) for r in result.outcomes.collect()}
-    assert got == {1: (3, 2, ["3_a b.png", "3_Fête.gif"]), 2: (4, 0, [])}
+    assert got == {1: (10, 2, ["10_a b.png", "10_Fête.gif"]), 2: (11, 0, [])}
 
 
 def test_album_updates(spark):

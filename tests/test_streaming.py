@@ -8,6 +8,7 @@ from helpers import event, frame, member, reg
 
 from meetinghouse import schemas
 from meetinghouse.operators import registrations as RG
+from meetinghouse.plans import streams
 from meetinghouse.streaming import admission as ST
 
 T0 = datetime.datetime(2024, 1, 10, 9, 0)
@@ -102,3 +103,29 @@ def test_demand_stream_counts_replays_once(spark, scratch):
         people.add(email)
         expected[eid] = (n + 1, people, min(lo, ts), max(hi, ts))
     assert got == {k: (n, len(p), lo, hi) for k, (n, p, lo, hi) in expected.items()}
+
+
+def test_jobs_take_many_batches_and_resume(spark, scratch):
+    """The jobs over stored tables, with requests that arrive in several files."""
+    events, members, regs = _fixture(spark)
+    rows = _requests(40)
+
+    def deliver(root, part):
+        (spark.createDataFrame(part, schemas.SIGNUP_REQUESTS).coalesce(1)
+         .write.mode("append").parquet(f"{root}/signup_requests.parquet"))
+
+    for job, limits in ((streams.signup_stream, False), (streams.signup_stream_with_limits, True)):
+        root = f"{scratch}/{job.__name__}"
+        for name, df in (("club_events", events), ("members", members), ("registrations", regs)):
+            df.write.parquet(f"{root}/{name}.parquet")
+        out = f"{root}/out"
+        for part in (rows[:10], rows[10:20], rows[20:30]):
+            deliver(root, part)
+        assert job(spark, root, out, max_files_per_trigger=1).count() == 30
+        deliver(root, rows[30:] + rows[:5])
+        found = job(spark, root, out, max_files_per_trigger=1).collect()
+        batch = RG.admit_registrations(frame(spark, "signup_requests", rows), events, members, regs,
+                                       enforce_limits=limits)
+        assert {(r.request_id, r.outcome) for r in found} == \
+            {(r.request_id, r.outcome) for r in batch.decisions.collect()}
+        assert len(found) == 40
