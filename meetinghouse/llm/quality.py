@@ -72,7 +72,7 @@ def count_numbers(texts: DataFrame, numbers: Callable[[list[str]], np.ndarray],
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 1 << 20):
             total += np.bincount(numbers([t or "" for t in batch.column("text").to_pylist()]),
                                  minlength=size)
         seen = np.flatnonzero(total)
@@ -132,7 +132,7 @@ def perplexities(docs: DataFrame, model: Model, text: str = "text") -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols, logs, typical = shared.value
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, 1 << 20):
             grams, bounds = gram_numbers([t or "" for t in batch.column(text).to_pylist()], symbols)
             sums = np.concatenate([[0], np.cumsum(logs[grams], dtype=np.float64)])
             sizes = np.diff(bounds)

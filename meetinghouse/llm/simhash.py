@@ -45,22 +45,22 @@ def majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text") -> DataFrame:
     """The other columns of ``docs`` with the 64-bit ``fingerprint`` of each
-    whole text as a bigint.  NULL texts and texts without words have 0."""
-    kept = [c for c in docs.columns if c not in (text, "fingerprint")]
-    schema = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-                       + ["fingerprint bigint"])
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "__text"):
+    whole text as a bigint.  NULL texts and texts without words have 0.  Only the
+    text passes through Python."""
+
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        found = [np.empty(0, np.uint64)]
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        for part in text_slices(iter([batch]), "text", 1 << 20):
             rows = [np.array(shingle_hashes(t or "", shingle), np.uint64)
-                    for t in batch.column("__text").to_pylist()]
+                    for t in part.column("text").to_pylist()]
             bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-            bits = majority_bits(np.concatenate(rows), bounds)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(bits.view(np.int64))],
-                [*kept, "fingerprint"])
+            found.append(majority_bits(np.concatenate(rows), bounds))
+        return pa.array(np.concatenate(found).view(np.int64))
 
-    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(hashed, schema)
+    kept = [c for c in docs.columns if c not in (text, "fingerprint")]
+    return docs.select(*kept, fingerprint(F.col(text)).alias("fingerprint"))
 
 
 # Each fingerprint has 32 segments of two bits, whose counts are 0, 1 or 2.

@@ -40,13 +40,14 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows with about ``SLICE_BYTES`` of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str,
+                slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows with about ``slice_bytes`` of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.diff(text_bytes(batch.column(column))[1])
-        group = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        group = (np.cumsum(sizes) - sizes) // slice_bytes
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
