@@ -1,33 +1,39 @@
 """Document quality by the perplexity of a character n-gram language model.
 
-The model is an interpolated modified Kneser-Ney model of all trusted texts.
-Characters are reduced to a small alphabet, so its tables have a fixed size
-whatever the corpus; texts are scored where they are read, without a shuffle.
-A document is rejected if its perplexity exceeds a high quantile of the trusted
-documents of its language.
+The model is an interpolated modified Kneser-Ney model of the trusted texts.  Its
+n-grams are rows of a table that grows with those texts.  Each part of the corpus
+looks up the n-grams that occur in it by joins, once each, and its texts are then
+scored next to what was found.  A document is rejected if its perplexity exceeds
+a high quantile of the trusted documents of its language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from meetinghouse.llm.tables import stored
 from meetinghouse.llm.tokens import text_slices
 
-# Symbol 0 stands for the space before and after a text, symbol 1 for rare characters.
-SYMBOLS = 48
+# An n-gram is one number: the last 12 bits of each of its characters' code points.
 ORDER = 4
-GRAMS = SYMBOLS ** ORDER
+BITS = 12
 PADDING = "\0" * (ORDER - 1)
 
+SLICE_BYTES = 4 << 20
+
 # Up to this many trusted ids are sent to every task; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
+# One in so many trusted documents sets the thresholds instead of training the model,
+# as a model finds the texts that it has seen too likely.
+HELD_OUT = 4
 
 # A text is scored as if this many typical characters were added to it, since the
 # perplexity of a few words says little.
@@ -37,116 +43,134 @@ PRIOR_CHARS = 50
 LANGUAGES = 1000
 
 
-class Model(NamedTuple):
-    symbols: np.ndarray
-    logs: np.ndarray
-    typical: float
-
-
-def code_points(texts: list[str]) -> np.ndarray:
-    """All characters of the texts, each text preceded by padding."""
-    return np.frombuffer("".join(PADDING + t for t in texts).encode("utf-32-le", "replace"), "<u4")
-
-
-def gram_numbers(texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram ending at each character, and the bounds of the texts in them."""
-    codes = code_points(texts)
-    found = symbols[np.minimum(codes, len(symbols) - 1)].astype(np.int32)
-    grams = found[:len(found) - ORDER + 1].copy() if len(found) >= ORDER else found[:0]
-    for i in range(1, ORDER):
-        grams *= SYMBOLS
-        grams += found[i:len(found) - ORDER + 1 + i]
+    texts = [t or "" for t in texts.to_pylist()]
+    codes = np.frombuffer("".join(PADDING + t for t in texts).encode("utf-32-le", "replace"), "<u4")
+    codes = codes.astype(np.int64) & ((1 << BITS) - 1)
     sizes = np.array([len(t) for t in texts])
-    # A gram that ends in padding belongs to no text.
-    starts = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
-    own = np.ones(len(grams), bool)
-    for i in range(ORDER - 1):
-        gone = starts + i - ORDER + 1
-        own[gone[(gone >= 0) & (gone < len(own))]] = False
-    return grams[own], np.concatenate([[0], np.cumsum(sizes)])
+    ends = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(texts) + 1) * len(PADDING), sizes)
+    grams = np.zeros(len(ends), np.int64)
+    for back in reversed(range(ORDER)):
+        grams = grams << BITS | codes[ends - back]
+    return grams, np.concatenate([[0], np.cumsum(sizes)])
 
 
-def count_numbers(texts: DataFrame, numbers: Callable[[list[str]], np.ndarray], size: int) -> DataFrame:
-    """How often each number from 0 to ``size`` occurs: ``number``, ``n``.  A task
-    sends one row for each number that it has seen."""
+def count_grams(texts: DataFrame) -> DataFrame:
+    """How often each n-gram occurs in the ``text`` column: ``gram``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in text_slices(batches, "text", 1 << 20):
-            total += np.bincount(numbers([t or "" for t in batch.column("text").to_pylist()]),
-                                 minlength=size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["number", "n"])
-
-    return (texts.select("text").mapInArrow(count, "number bigint, n bigint")
-            .groupBy("number").agg(F.sum("n").alias("n")))
-
-
-def find_alphabet(texts: DataFrame) -> np.ndarray:
-    """The symbol of each code point: the most frequent ones get their own."""
-    counts = count_numbers(texts, lambda t: np.minimum(code_points(t), 65_535), 65_536)
-    top = (counts.filter("number > 0").orderBy(F.desc("n"), "number").limit(SYMBOLS - 2).collect())
-    symbols = np.ones(65_536, np.uint8)
-    symbols[0] = 0
-    symbols[[r.number for r in top]] = np.arange(2, 2 + len(top))
-    symbols[-1] = 1
-    return symbols
-
-
-def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney probabilities of the last symbol."""
-    n = [np.count_nonzero(counts == i) for i in (1, 2, 3, 4)]
-    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    discounts = [0.0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1] if n[i - 1] else i * y, 0.1), i - 0.1)
-                         for i in (1, 2, 3)]
-    taken = np.take(discounts, np.minimum(counts, 3)).astype(np.float32)
-    total = counts.sum(axis=-1, keepdims=True)
-    mixed = (counts - taken) + taken.sum(axis=-1, keepdims=True) * lower
-    return np.where(total > 0, mixed / np.maximum(total, 1), lower).astype(np.float32)
-
-
-def train(texts: DataFrame) -> Model:
-    """Alphabet, log probabilities of all n-grams and their mean in the whole
-    ``text`` column.  Without any text every symbol is equally likely."""
-    symbols = find_alphabet(texts)
-    rows = count_numbers(texts, lambda t: gram_numbers(t, symbols)[0], GRAMS).toPandas()
-    counts = np.zeros(GRAMS, np.int64)
-    counts[rows["number"]] = rows["n"]
-    tables = [counts.reshape([SYMBOLS] * ORDER)]
-    while tables[-1].ndim > 1:
-        # Lower orders count the different symbols seen before, not occurrences.
-        tables.append(np.count_nonzero(tables[-1], axis=0))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for table in reversed(tables):
-        chance = smoothed(table, chance)
-    logs = np.log(chance).ravel()
-    return Model(symbols, logs, float((logs * counts).sum() / max(counts.sum(), 1)))
-
-
-def perplexities(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with the ``perplexity`` of each whole text; NULL for empty ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in docs.columns if c != "perplexity"]
-    schema = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns]
-                       + ["perplexity double"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, logs, typical = shared.value
-        for batch in text_slices(batches, text, 1 << 20):
-            grams, bounds = gram_numbers([t or "" for t in batch.column(text).to_pylist()], symbols)
-            sums = np.concatenate([[0], np.cumsum(logs[grams], dtype=np.float64)])
-            sizes = np.diff(bounds)
-            mean = (np.diff(sums[bounds]) + PRIOR_CHARS * typical) / (sizes + PRIOR_CHARS)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(np.exp(-mean), mask=sizes == 0)],
-                [*columns, "perplexity"])
-
-    return docs.select(*columns).mapInArrow(score, schema)
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            found = pc.value_counts(pa.array(grams_of(batch.column("text"))[0]))
+            yield pa.RecordBatch.from_arrays(found.flatten(), ["gram", "n"])
+
+    return (texts.select("text").mapInArrow(count, "gram bigint, n bigint")
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def grams_by_part(docs: DataFrame) -> DataFrame:
+    """The different n-grams in each ``__part`` of the documents: ``__part``, ``gram``."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = 0, np.empty(0, np.int64)
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            part = batch.column("__part")[0].as_py()
+            seen = np.union1d(seen, pc.unique(pa.array(grams_of(batch.column("text"))[0])).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), part, np.int32)), pa.array(seen)],
+                                         ["__part", "gram"])
+
+    return docs.select("__part", "text").mapInArrow(collect, "__part int, gram bigint")
+
+
+def suffix(order: int) -> Column:
+    """An n-gram of ``order`` characters without the first."""
+    return F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1).cast("bigint"))
+
+
+def train(texts: DataFrame) -> DataFrame:
+    """The n-grams of all orders in the ``text`` column: ``size``, ``gram``, its
+    count ``n`` and what is ``taken`` off it for n-grams not seen."""
+    counts = stored(count_grams(texts), "grams")
+    levels = counts.withColumn("size", F.lit(ORDER))
+    for size in range(ORDER, 1, -1):
+        # Lower orders count the different characters seen before, not occurrences.
+        counts = counts.groupBy(suffix(size).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        levels = levels.unionByName(counts.withColumn("size", F.lit(size - 1)))
+    levels = stored(levels, "levels")
+    rare = {(r["size"], r["n"]): r["count"]
+            for r in levels.filter("n <= 4").groupBy("size", "n").count().collect()}
+    taken = F.lit(0.0)
+    for size in range(1, ORDER + 1):
+        n = [rare.get((size, i), 0) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        for i in (1, 2, 3):
+            discount = i - (i + 1) * y * n[i] / n[i - 1] if n[i - 1] else i * y
+            taken = F.when((F.col("size") == size) & (F.least("n", F.lit(3)) == i),
+                           min(max(discount, 0.1), i - 0.1)).otherwise(taken)
+    return levels.withColumn("taken", taken)
+
+
+def chances(wanted: DataFrame, model: DataFrame, size: int = ORDER) -> DataFrame:
+    """The probability of the last character of each ``gram`` in ``wanted``, after
+    the others: ``gram``, ``chance``."""
+    if size == 0:
+        return wanted.withColumn("chance", F.lit(2.0 ** -BITS))
+    wanted = wanted.select("gram", suffix(size).alias("suffix"), F.shiftright("gram", BITS).alias("context"))
+    lower = chances(wanted.select(F.col("suffix").alias("gram")).distinct(), model, size - 1)
+    known = model.filter(F.col("size") == size)
+    contexts = (known.groupBy(F.shiftright("gram", BITS).alias("context"))
+                .agg(F.sum("n").alias("total"), F.sum("taken").alias("spare")))
+    own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0))
+    return (wanted.join(lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix")
+            .join(known.select("gram", "n", "taken"), "gram", "left").join(contexts, "context", "left")
+            .select("gram", F.coalesce((own + F.col("spare") * F.col("lower")) / F.col("total"), "lower")
+                    .alias("chance")))
+
+
+def score(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``docs`` with the ``__log`` probability of each whole text and its ``__chars``.
+
+    ``known`` holds ``__part``, ``__gram`` and ``__chance`` for all n-grams in each
+    part of the documents.  They reach a task ahead of the part's texts, which
+    then pass through one batch at a time.
+    """
+    columns = docs.columns
+    schema = StructType([*docs.schema.fields, StructField("__log", DoubleType()),
+                         StructField("__chars", LongType())])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, found = None, []
+        for batch in batches:
+            parts = batch.column("__part").to_numpy()
+            texts = batch.column("__gram").is_null().to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.diff(2 * parts + texts, prepend=-1))
+            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+                run = batch.slice(start, stop - start)
+                if parts[start] != part:
+                    part, found = parts[start], []
+                if not texts[start]:
+                    found.append(run.select(["__gram", "__chance"]))
+                    continue
+                table = pa.Table.from_batches(found, run.select(["__gram", "__chance"]).schema)
+                keys, logs = table["__gram"].combine_chunks(), np.log(table["__chance"].to_numpy())
+                for rows in text_slices(iter([run]), "text", SLICE_BYTES):
+                    grams, bounds = grams_of(rows.column("text"))
+                    at = pc.index_in(pa.array(grams), keys)
+                    if at.null_count:
+                        raise ValueError("the documents changed places between two reads; store them first")
+                    sums = np.concatenate([[0], np.cumsum(logs[at.to_numpy()])])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(rows.column(c) for c in columns), pa.array(np.diff(sums[bounds])),
+                         pa.array(np.diff(bounds))], schema.names)
+
+    return (docs.unionByName(known, allowMissingColumns=True).repartition("__part")
+            .sortWithinPartitions("__part", F.col("__gram").isNull()).mapInArrow(add, schema))
 
 
 def classify(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", quantile: float = 0.998) -> DataFrame:
     """``docs`` with their ``perplexity`` and whether they are ``accepted``.
 
+    ``docs`` is a stored table with ``text`` and ``lang``; it is read several times.
     ``trusted`` holds the ids of texts known to be good.  A language's threshold
     is that ``quantile`` of its trusted documents, so about as many of the good
     ones are lost.  Empty and NULL texts have no perplexity and are accepted, as
@@ -155,16 +179,26 @@ def classify(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", quantile:
     ids = trusted.select(key).dropna().distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    good = docs.join(ids, key, "left_semi").select("text", "lang")
-    model = train(good)
+    docs = docs.drop("perplexity", "accepted").withColumn("__part", F.spark_partition_id())
+    good = docs.join(ids, key, "left_semi")
+    held_out = F.pmod(F.xxhash64(key), F.lit(HELD_OUT)) == 0
+    model = train(good.filter(~held_out))
+    parts = stored(grams_by_part(docs), "parts")
+    found = chances(parts.select("gram").distinct(), model)
+    known = stored(parts.join(found, "gram").select("__part", F.col("gram").alias("__gram"),
+                                                    F.col("chance").cast("float").alias("__chance")), "known")
+
+    tried = stored(score(good.filter(held_out).select("lang", "text", "__part"), known).drop("text"), "tried")
+    typical = tried.agg(F.sum("__log") / F.nullif(F.sum("__chars"), F.lit(0))).first()[0] or 0.0
+    perplexity = F.when(F.col("__chars") > 0, F.exp(-(F.col("__log") + PRIOR_CHARS * typical)
+                                                    / (F.col("__chars") + PRIOR_CHARS)))
     language = F.coalesce("lang", F.lit(""))
-    cut = F.percentile_approx("perplexity", quantile, 100_000)
-    known = perplexities(good, model)
-    limits = (known.groupBy(language.alias("__lang")).agg(F.count(F.lit(1)).alias("n"), cut.alias("__limit"))
+    cut = F.percentile_approx(perplexity, quantile, 100_000)
+    limits = (tried.groupBy(language.alias("__lang")).agg(F.count(F.lit(1)).alias("n"), cut.alias("__limit"))
               .filter("n >= 20").orderBy(F.desc("n"), "__lang").limit(LANGUAGES).drop("n"))
-    overall = known.agg(cut).first()[0]
-    scored = perplexities(docs.drop("accepted"), model).withColumn("__lang", language)
+    overall = tried.agg(cut).first()[0]
     limit = F.coalesce("__limit", F.lit(overall).cast("double"))
-    return (scored.join(F.broadcast(limits), "__lang", "left")
+    return (score(docs, known).withColumn("perplexity", perplexity).withColumn("__lang", language)
+            .join(F.broadcast(limits), "__lang", "left")
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= limit, F.lit(True)))
-            .drop("__lang", "__limit"))
+            .drop("__lang", "__limit", "__part", "__log", "__chars"))

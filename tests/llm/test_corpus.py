@@ -13,8 +13,10 @@ from tests.llm.rows import collected, documents, odd_texts, sentence
 
 def test_quality_model_gives_probabilities(spark):
     model = quality.train(documents(spark, odd_texts()))
-    chances = quality.np.exp(model.logs).reshape(-1, quality.SYMBOLS).sum(axis=1)
-    assert abs(chances - 1).max() < 1e-4
+    for context in ("ter", "\0\0\0", "qqq"):
+        start = sum(ord(c) << quality.BITS * (3 - i) for i, c in enumerate(context))
+        wanted = spark.range(start, start + (1 << quality.BITS)).toDF("gram")
+        assert abs(quality.chances(wanted, model).agg(F.sum("chance")).first()[0] - 1) < 1e-6
 
 
 def test_gibberish_is_rejected_and_clean_texts_are_kept(spark):
