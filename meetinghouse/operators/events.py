@@ -347,3 +347,17 @@ def delete_events(events: DataFrame, regs: DataFrame, keys: DataFrame) -> Ingest
                         F.when(F.col("__known"), "removed").otherwise("unknown").alias("outcome"),
                         F.coalesce("__n", F.lit(0)).cast("bigint").alias("orphaned")))
     return Ingested(gone.remaining, outcomes)
+
+
+def date_clashes(events: DataFrame, regs: DataFrame) -> DataFrame:
+    """Pairs of upcoming events on one day that share people, with their number.
+
+    Events meet only through the people who booked both, so events without a
+    person in common are never paired.
+    """
+    days = (events.filter("category = 'upcoming'")
+            .select("event_id", C.valid_date("date").alias("day")).dropna())
+    booked = regs.select("event_id", "email").dropna().distinct().join(days, "event_id")
+    other = booked.select("email", "day", F.col("event_id").alias("other_event_id"))
+    return (booked.join(other, ["email", "day"]).filter("event_id < other_event_id")
+            .groupBy("event_id", "other_event_id", "day").agg(F.count(F.lit(1)).alias("shared_people")))

@@ -260,3 +260,79 @@ def reconcile_media(refs: DataFrame, media: DataFrame, removed: DataFrame | None
         .select("relative").distinct()
     gone = removed.select("relative").distinct().join(still_used, "relative", "left_anti")
     return gone.join(files, gone["relative"] == files["__rel"], "left_semi")
+
+
+class ContentDeletion(NamedTuple):
+    outcomes: DataFrame
+    albums: DataFrame
+    album_images: DataFrame
+    articles: DataFrame
+
+
+def delete_content(requests: DataFrame, albums: DataFrame, album_images: DataFrame, articles: DataFrame,
+                   article_images: DataFrame, events: DataFrame, files: DataFrame) -> ContentDeletion:
+    """Delete the albums, album images and articles that ``requests`` name.
+
+    Deletes apply together and don't cascade.  ``outcomes`` has a row for each
+    thing named, with its file and whether that file can go: it is among the
+    uploaded ``files`` and no remaining row uses it.  No file is deleted here.
+    """
+    targets = {"album": (albums, "album_id"), "album_image": (album_images, "image_id"),
+               "article": (articles, "article_id")}
+    remaining, named = {}, None
+    for kind, (rows, asked) in targets.items():
+        ids = requests.select(F.col(asked).alias("id")).dropna().distinct()
+        remaining[kind] = rows.join(ids, "id", "left_anti")
+        path = F.lit(None).cast("string") if kind == "article" else F.col("file_path")
+        found = rows.select("id", path.alias("path"), F.lit("removed").alias("found"))
+        part = ids.join(found, "id", "left").select(
+            F.lit(kind).alias("kind"), F.col("id").alias("target_id"),
+            F.coalesce("found", F.lit("unknown")).alias("outcome"),
+            F.nullif(C.relative_path("path"), F.lit("")).alias("file"))
+        named = part if named is None else named.unionByName(part)
+
+    used = (events.select(F.explode(F.concat(F.array("file_path"), F.coalesce(
+                F.split("extra_images", ","), F.array().cast("array<string>")))).alias("path"))
+            .unionByName(remaining["album"].select(F.col("file_path").alias("path")))
+            .unionByName(remaining["album_image"].select(F.col("file_path").alias("path")))
+            .select(C.relative_path("path").alias("file"))
+            .unionByName(article_images.select(F.concat(F.lit("uploads/"), "image_filename").alias("file"))))
+    # Few files are asked about, so both large sides are cut down to those first.
+    asked = named.select("file").dropna().distinct()
+    unused = (asked.join(files.select(F.col("path").alias("file")), "file", "left_semi")
+              .join(used.join(asked, "file", "left_semi"), "file", "left_anti")
+              .withColumn("remove_file", F.lit(True)))
+    outcomes = named.join(unused, "file", "left").select(
+        "kind", "target_id", "outcome", "file", F.coalesce("remove_file", F.lit(False)).alias("remove_file"))
+    return ContentDeletion(outcomes, remaining["album"], remaining["album_image"], remaining["article"])
+
+
+class PhotoAppend(NamedTuple):
+    outcomes: DataFrame
+    events: DataFrame
+
+
+def append_event_photos(events: DataFrame, photos: DataFrame) -> PhotoAppend:
+    """Append photos, in ``photo_id`` order, to the image lists of past events.
+
+    Photos without a usable name are skipped; there is no limit and repeats are
+    added again.  ``outcomes`` has a row for each event named.
+    """
+    name = safe_name("file_name")
+    sent = photos.select("event_id", "photo_id", F.when(name != "", F.concat(F.lit("uploads/"), name)).alias("path"))
+    # collect_list leaves out NULL: a struct exists only for photos with a path.
+    photo = F.when(F.col("path").isNotNull(), F.struct("photo_id", "path"))
+    added = sent.groupBy("event_id").agg(F.array_sort(F.collect_list(photo))["path"].alias("__paths"))
+    old = F.nullif("extra_images", F.lit(""))
+    longer = (F.when(F.size("__paths") == 0, F.col("extra_images"))
+              .otherwise(F.concat_ws(",", old, "__paths")))
+    stored = events.select("event_id", "category", "extra_images", F.lit(True).alias("__known"))
+    outcome = (F.when(F.col("__known").isNull(), "no_event")
+               .when(F.col("category").eqNullSafe("past"), "appended").otherwise("not_past"))
+    done = F.col("outcome") == "appended"
+    outcomes = added.join(stored, "event_id", "left").withColumn("outcome", outcome).select(
+        "event_id", "outcome", F.when(done, F.size("__paths")).otherwise(0).cast("bigint").alias("appended"),
+        F.when(done, longer).alias("extra_images"))
+    changed = outcomes.filter("appended > 0").select("event_id", F.col("extra_images").alias("__new"))
+    return PhotoAppend(outcomes, events.join(changed, "event_id", "left")
+                       .withColumn("extra_images", F.coalesce("__new", "extra_images")).select(events.columns))

@@ -110,15 +110,10 @@ def drop_repeat_signups(requests: DataFrame, regs: DataFrame) -> DataFrame:
 def duplicate_bookings(regs: DataFrame) -> DataFrame:
     """(event, email) pairs holding two or more registrations, with their ids
     in ascending order and the people booked."""
-    counts = regs.groupBy("event_id", "email").agg(
-        F.count(F.lit(1)).alias("bookings"), F.sum("num_people").cast("bigint").alias("people"))
-    repeated = counts.filter(F.col("bookings") >= 2)
-    ids = TB.ordered_list(regs.join(repeated.select("event_id", "email"), ["event_id", "email"],
-                                    "left_semi"),
-                          ["event_id", "email"], "registration_id", F.col("registration_id"),
-                          "registration_ids")
-    return repeated.join(ids, ["event_id", "email"]).select(
-        "event_id", "email", "bookings", "registration_ids", "people")
+    return regs.groupBy("event_id", "email").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.array_sort(F.collect_list("registration_id")).alias("registration_ids"),
+        F.sum("num_people").cast("bigint").alias("people")).filter("bookings >= 2")
 
 
 _BOOKING = ["registration_id", "name", "email", "phone", "num_people", "adults", "children"]
@@ -196,14 +191,10 @@ def _checked(requests: DataFrame, events: DataFrame, members: DataFrame) -> Data
     return j.withColumn("__reject", reject)
 
 
-def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFrame,
-                        regs: DataFrame, enforce_limits: bool = False) -> Admission:
-    """Decide sign-up requests in arrival order; see the module notes.
-
-    ``decisions`` has one row per request id: request_id, event_id, email,
-    outcome and the new registration_id (NULL unless accepted).
-    ``new_registrations`` are the accepted requests as registration rows.
-    """
+def judge_requests(requests: DataFrame, events: DataFrame, members: DataFrame,
+                   regs: DataFrame, enforce_limits: bool = False) -> DataFrame:
+    """The ``outcome`` of every request id, in arrival order; see the module notes.
+    Keeps the request's columns and its parsed counts."""
     # Intermediate tables used more than once are written once (``materialize``)
     # so that each step's plan stays small and nothing is computed twice.
     checked = materialize(_checked(requests, events, members), "checked-requests")
@@ -233,7 +224,18 @@ def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFra
     # evaluated again for each output written.
     decided = (checked.join(verdicts, "request_id", "left")
                .withColumn("outcome", F.coalesce("__reject", "__verdict")))
-    decided = materialize(decided, "decisions")
+    return materialize(decided, "decisions")
+
+
+def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFrame,
+                        regs: DataFrame, enforce_limits: bool = False) -> Admission:
+    """Judge sign-up requests and number the accepted ones.
+
+    ``decisions`` has one row per request id: request_id, event_id, email,
+    outcome and the new registration_id (NULL unless accepted).
+    ``new_registrations`` are the accepted requests as registration rows.
+    """
+    decided = judge_requests(requests, events, members, regs, enforce_limits)
     accepted = TB.assign_ids(decided.filter(F.col("outcome") == "accepted"), ["request_id"],
                              "registration_id", regs, "registration_id")
     new_regs = accepted.select(

@@ -134,6 +134,12 @@ def event_schema_conform(spark: SparkSession, root: str) -> DataFrame:
     return conform_events(spark.read.parquet(f"{root.rstrip('/')}/club_events.parquet"))
 
 
+def event_date_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming events on the same day that the same people have booked."""
+    return EV.date_clashes(table(spark, root, "club_events", "event_id", "category", "date"),
+                           table(spark, root, "registrations", "event_id", "email"))
+
+
 # --- Plain-SQL statements of the same results -------------------------------
 
 _LIMIT = ("CASE WHEN regexp_full_match(regexp_replace(guest_limit, '^\\s+|\\s+$', '', 'g'), '[0-9]+')"
@@ -264,3 +270,13 @@ SELECT event_id, missing, len(missing) = 0 AS complete FROM m
 EXPIRED_EVENT_PURGE_SQL = """
 SELECT * FROM club_events WHERE cutoff_date IS NULL OR cutoff_date > '2024-01-12'
 """
+
+EVENT_DATE_CLASHES_SQL = """
+WITH e AS (SELECT event_id, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS day FROM club_events
+           WHERE category = 'upcoming' AND regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')),
+b AS (SELECT DISTINCT r.email, e.event_id, e.day FROM registrations r JOIN e ON r.event_id = e.event_id
+      WHERE e.day IS NOT NULL)
+SELECT a.event_id, b.event_id AS other_event_id, a.day, count(*) AS shared_people
+FROM b a JOIN b ON a.email = b.email AND a.day = b.day AND a.event_id < b.event_id
+GROUP BY a.event_id, b.event_id, a.day
+"""

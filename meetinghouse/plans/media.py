@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meetinghouse.operators import media as MD
 from meetinghouse.plans.common import table
-from meetinghouse.session import run_folder
+from meetinghouse.plans.publish import publish
+from meetinghouse.session import materialize, run_folder
 from meetinghouse.sources.sinks import export_json, read_json, scan_media
 
 
@@ -84,6 +85,26 @@ def media_reconcile(spark: SparkSession, root: str, media_root: str | None = Non
     return MD.reconcile_media(refs, scan_media(spark, media_root or root))
 
 
+def content_deletion(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete the albums, album images and articles asked for, publish what remains
+    and list the uploaded files that nothing uses any more."""
+    result = MD.delete_content(*(table(spark, root, name) for name in (
+        "delete_requests", "albums", "album_images", "articles", "article_images", "club_events",
+        "media_files")))
+    outcomes = materialize(result.outcomes, "deletions")
+    return publish(spark, "content-deletion", {
+        "deletions": outcomes, "albums": result.albums, "album_images": result.album_images,
+        "articles": result.articles,
+        "files_to_remove": outcomes.filter("remove_file").select("file").distinct()}, out)["deletions"]
+
+
+def past_event_image_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append newly sent photos to the image lists of past events and publish the events."""
+    result = MD.append_event_photos(table(spark, root, "club_events"), table(spark, root, "photo_uploads"))
+    return publish(spark, "event-photos", {"photo_outcomes": result.outcomes, "club_events": result.events},
+                   out)["photo_outcomes"]
+
+
 # --- Plain-SQL statements of the same results -------------------------------
 
 ALBUM_SUMMARY_SQL = """
@@ -158,3 +179,26 @@ SELECT source, id, path,
             ELSE path END AS relative
 FROM p
 """
+
+CONTENT_DELETION_SQL = """
+WITH t AS (
+  SELECT DISTINCT 'album' AS kind, album_id AS id FROM delete_requests WHERE album_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'album_image', image_id FROM delete_requests WHERE image_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'article', article_id FROM delete_requests WHERE article_id IS NOT NULL),
+stored AS (
+  SELECT 'album' AS kind, id, file_path AS path FROM albums
+  UNION ALL SELECT 'album_image', id, file_path FROM album_images
+  UNION ALL SELECT 'article', id, NULL FROM articles),
+used AS (
+  SELECT path FROM stored s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.kind = s.kind AND t.id = s.id)
+  UNION ALL SELECT file_path FROM club_events
+  UNION ALL SELECT unnest(string_split(extra_images, ',')) FROM club_events
+  UNION ALL SELECT 'static/uploads/' || image_filename FROM article_images),
+r AS (
+  SELECT t.kind, t.id AS target_id, CASE WHEN s.id IS NULL THEN 'unknown' ELSE 'removed' END AS outcome,
+         nullif(split_part(s.path, 'static/', -1), '') AS file
+  FROM t LEFT JOIN stored s ON t.kind = s.kind AND t.id = s.id)
+SELECT *, file IS NOT NULL AND EXISTS (SELECT 1 FROM media_files f WHERE f.path = r.file)
+          AND NOT EXISTS (SELECT 1 FROM used u WHERE split_part(u.path, 'static/', -1) = r.file) AS remove_file
+FROM r
+"""

@@ -7,14 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meetinghouse import schemas
 from meetinghouse.functions import columns as C
 from meetinghouse.operators import registrations as RG
 from meetinghouse.operators import tables as TB
 from meetinghouse.plans.common import table
-from meetinghouse.plans.publish import publish
-from meetinghouse.session import run_folder
-from meetinghouse.sources.sinks import export_rosters, read_csv_exact
-
+from meetinghouse.session import folder_exists, materialize, run_folder
+from meetinghouse.sources.sinks import export_rosters, read_csv_exact, write_table
+from meetinghouse.sources.tables import table_path
 
 
 def registration_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -128,39 +128,48 @@ def registrations_by_person(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "club_events", "event_id", "title"))
 
 
-def _admission(spark: SparkSession, root: str, enforce_limits: bool) -> RG.Admission:
-    return RG.admit_registrations(
-        table(spark, root, "signup_requests"),
-        table(spark, root, "club_events", "event_id", "guest_limit", "cutoff_date"),
-        table(spark, root, "members", "user_id", "name", "email", "phone"),
-        table(spark, root, "registrations", "registration_id", "event_id", "email"),
-        enforce_limits=enforce_limits)
+def _admission_inputs(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [table(spark, root, "signup_requests"),
+            table(spark, root, "club_events", "event_id", "guest_limit", "cutoff_date"),
+            table(spark, root, "members", "user_id", "name", "email", "phone"),
+            table(spark, root, "registrations", "registration_id", "event_id", "email")]
+
 
+def _admit(spark: SparkSession, root: str, enforce_limits: bool, out: str | None) -> DataFrame:
+    """Admit requests and append the accepted ones to ``<out>/registrations_added.parquet``.
 
-def _publish_admission(spark: SparkSession, label: str, result: RG.Admission) -> DataFrame:
-    written = publish(spark, label, {"signup_decisions": result.decisions,
-                                     "registrations_added": result.new_registrations})
-    return written["signup_decisions"]
+    Rows that earlier runs appended there count as registrations too, so a
+    second run finds them booked and goes on numbering above them.
+    """
+    out = out or run_folder(spark, "signup-admission")
+    *others, regs = _admission_inputs(spark, root)
+    added = table_path(out, "registrations_added")
+    if folder_exists(spark, added):
+        earlier = spark.read.schema(schemas.REGISTRATIONS).parquet(added)
+        regs = regs.unionByName(earlier.select(regs.columns))
+    result = RG.admit_registrations(*others, regs, enforce_limits=enforce_limits)
+    decisions = materialize(result.decisions, "signup-decisions")
+    new = materialize(result.new_registrations, "signup-registrations")
+    write_table(new, out, "registrations_added", mode="append")
+    return decisions
 
 
-def signup_admission(spark: SparkSession, root: str) -> DataFrame:
+def signup_admission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decide every sign-up request as the live form does (no capacity or
-    cutoff check) and append the accepted ones as new registrations."""
-    return _publish_admission(spark, "signup-admission", _admission(spark, root, False)).select(
+    cutoff check) and append the accepted ones to the registrations in ``out``."""
+    return _admit(spark, root, False, out).select(
         "request_id", "event_id", "email", "outcome", "registration_id")
 
 
-def signup_admission_with_limits(spark: SparkSession, root: str) -> DataFrame:
+def signup_admission_with_limits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decide sign-up requests enforcing guest limits and cutoffs at each
-    request's time, and append the accepted ones."""
-    return _publish_admission(spark, "signup-admission-limits",
-                              _admission(spark, root, True)).select(
-        "request_id", "event_id", "email", "outcome")
+    request's time, and append the accepted ones to the registrations in ``out``."""
+    return _admit(spark, root, True, out).select("request_id", "event_id", "email", "outcome")
 
 
 def signup_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per event and admission outcome."""
-    return RG.outcome_counts(_admission(spark, root, False).decisions)
+    return RG.outcome_counts(RG.judge_requests(*_admission_inputs(spark, root)))
 
 
 # --- Plain-SQL statements of the same results -------------------------------

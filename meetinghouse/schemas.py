@@ -50,6 +50,9 @@ ALBUMS = from_ddl("id bigint, title string, description string, file_path string
 ALBUM_IMAGES = from_ddl("id bigint, album_id bigint, file_path string")
 ARTICLES = from_ddl("id bigint, title string, description string, content string")
 ARTICLE_IMAGES = from_ddl("id bigint, article_id bigint, image_filename string")
+PHOTO_UPLOADS = from_ddl("photo_id bigint, event_id bigint, file_name string")
+DELETE_REQUESTS = from_ddl("request_id bigint, album_id bigint, image_id bigint, article_id bigint")
+MEDIA_FILES = from_ddl("file_id bigint, path string, size bigint, modified_at timestamp_ntz")
 
 # A member file as exported by a spreadsheet: every column is text, so that
 # phones keep their leading zeros and the file's own ids are only an order.
@@ -68,6 +71,9 @@ TABLES: dict[str, T.StructType] = {
     "album_images": ALBUM_IMAGES,
     "articles": ARTICLES,
     "article_images": ARTICLE_IMAGES,
+    "photo_uploads": PHOTO_UPLOADS,
+    "delete_requests": DELETE_REQUESTS,
+    "media_files": MEDIA_FILES,
 }
 
 # Input batches of the change operators.

@@ -29,13 +29,7 @@ from pyspark.sql import functions as F
 
 from meetinghouse import schemas
 from meetinghouse.operators import registrations as RG
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+from meetinghouse.session import folder_exists
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema=None,
@@ -47,7 +41,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema=None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, path):
+    if folder_exists(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 

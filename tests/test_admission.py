@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meetinghouse.operators import registrations as RG
+from meetinghouse.plans import registrations
 
 T0 = datetime.datetime(2024, 1, 10, 9, 0)
 
@@ -154,3 +155,14 @@ def test_result_does_not_depend_on_partitioning(spark):
         assert outs[0] == outs[1] == sequential(reqs, events, members, [], True)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_second_run_sees_what_the_first_appended(spark, data_dir, tmp_path):
+    root, out = f"{data_dir}/sf0.001", str(tmp_path / "store")
+    first = registrations.signup_admission(spark, root, out)
+    accepted = first.filter("outcome = 'accepted'").count()
+    again = registrations.signup_admission(spark, root, out)
+    assert accepted > 0 and again.filter("outcome = 'accepted'").count() == 0
+    assert again.filter("outcome = 'duplicate'").count() == first.filter(
+        "outcome IN ('accepted', 'duplicate')").count()
+    assert spark.read.parquet(f"{out}/registrations_added.parquet").count() == accepted

@@ -70,3 +70,33 @@ def test_album_updates(spark):
 def test_allowed_uploads_filter(spark):
     files = frame(spark, "article_images", [(1, 1, "a.PNG"), (2, 1, "png"), (3, 1, "a.png.exe")])
     assert [r.id for r in MD.allowed_uploads(files).collect()] == [1]
+
+
+def test_event_photos_are_appended_in_order(spark):
+    blank = (None,) * 5
+    events = frame(spark, "club_events", [
+        (1, "A", None, "c.jpg", "past", None, *blank, "uploads/x.jpg,"),
+        (2, "B", None, None, "past", None, *blank, None),
+        (3, "C", None, None, "upcoming", None, *blank, "k"), (4, "D", None, None, "past", None, *blank, "")])
+    photos = frame(spark, "photo_uploads", [(3, 1, "b b.png"), (1, 1, "é/a.png"), (2, 1, ""), (4, 2, "..."),
+                                            (5, 3, "a.png"), (6, 9, "a.png"), (7, 4, "a.png"), (8, 4, "a.png")])
+    result = MD.append_event_photos(events, photos)
+    assert {r.event_id: tuple(r)[1:] for r in result.outcomes.collect()} == {
+        1: ("appended", 2, "uploads/x.jpg,,uploads/e_a.png,uploads/b_b.png"), 2: ("appended", 0, None),
+        3: ("not_past", 0, None), 4: ("appended", 2, "uploads/a.png,uploads/a.png"), 9: ("no_event", 0, None)}
+    assert {r.event_id: r.extra_images for r in result.events.collect()} == {
+        1: "uploads/x.jpg,,uploads/e_a.png,uploads/b_b.png", 2: None, 3: "k", 4: "uploads/a.png,uploads/a.png"}
+
+
+def test_deleted_content_lists_only_unused_files(spark):
+    albums = frame(spark, "albums", [(1, "A", None, "static/uploads/a.jpg", "x"), (2, "B", None, "uploads/b.jpg", "x")])
+    images = frame(spark, "album_images", [(1, 1, "uploads/b.jpg"), (2, 1, "uploads/c.jpg")])
+    result = MD.delete_content(
+        frame(spark, "delete_requests", [(1, 1, 2, 7), (2, 2, None, None), (3, 1, None, None)]), albums, images,
+        frame(spark, "articles", []), frame(spark, "article_images", [(1, 7, "c.jpg")]),
+        frame(spark, "club_events", []),
+        frame(spark, "media_files", [(i, f"uploads/{c}.jpg", 1, None) for i, c in enumerate("abc")]))
+    assert sorted(tuple(r) for r in result.outcomes.collect() if r.outcome == "removed") == [
+        ("album", 1, "removed", "uploads/a.jpg", True), ("album", 2, "removed", "uploads/b.jpg", False),
+        ("album_image", 2, "removed", "uploads/c.jpg", False)]
+    assert result.albums.count() == 0 and [r.id for r in result.album_images.collect()] == [1]
