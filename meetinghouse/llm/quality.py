@@ -4,7 +4,7 @@ The model is an interpolated modified Kneser-Ney model of the trusted texts.  It
 n-grams are rows of a table that grows with those texts.  Each part of the corpus
 looks up the n-grams that occur in it by joins, once each, and its texts are then
 scored next to what was found.  A document is rejected if its perplexity exceeds
-a high quantile of the trusted documents of its language.
+a high quantile of the good documents of its language.
 """
 
 from __future__ import annotations
@@ -39,8 +39,14 @@ HELD_OUT = 4
 # perplexity of a few words says little.
 PRIOR_CHARS = 50
 
-# Languages with thresholds of their own; rarer ones share that of all texts.
-LANGUAGES = 1000
+# With fewer held-out trusted documents, all documents of a language set its threshold.
+TRUSTED = 20
+
+# Good documents lie no further above the median log perplexity of their language than
+# this many times the distance from the lower quartile to it.  Bad documents hardly move
+# either.  With fewer documents than FEWEST that would reject more than 0.2% of good ones.
+WIDTHS = 10
+FEWEST = 15
 
 
 def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -167,19 +173,39 @@ def score(docs: DataFrame, known: DataFrame) -> DataFrame:
             .sortWithinPartitions("__part", F.col("__gram").isNull()).mapInArrow(add, schema))
 
 
+def thresholds(tried: DataFrame, perplexity: Column, quantile: float) -> DataFrame:
+    """The highest ``__limit`` perplexity of good documents in each ``__lang``.
+
+    That is the ``quantile`` of the ``__trusted`` documents.  If they are too few to
+    reach it, their highest perplexity would reject good documents, so the limit is
+    at least what the lower half of the language's documents leads to expect.
+    """
+    trusted = F.when(F.col("__trusted"), perplexity)
+    quartile, median = (F.percentile_approx(F.log(perplexity), q, 10_000) for q in (0.25, 0.5))
+    return (tried.groupBy("__lang")
+            .agg(F.count(perplexity).alias("n"), F.count(trusted).alias("n_trusted"),
+                 F.percentile_approx(trusted, quantile, 100_000).alias("own"),
+                 F.exp(median + WIDTHS * (median - quartile)).alias("expected"))
+            .filter(F.col("n") >= FEWEST)
+            .select("__lang", F.when(F.col("n_trusted") * (1 - quantile) >= 1, F.col("own"))
+                    .otherwise(F.greatest("own", "expected")).alias("__limit")))
+
+
 def classify(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", quantile: float = 0.998) -> DataFrame:
     """``docs`` with their ``perplexity`` and whether they are ``accepted``.
 
     ``docs`` is a stored table with ``text`` and ``lang``; it is read several times.
-    ``trusted`` holds the ids of texts known to be good.  A language's threshold
-    is that ``quantile`` of its trusted documents, so about as many of the good
-    ones are lost.  Empty and NULL texts have no perplexity and are accepted, as
-    is everything without trusted texts.  A NULL language is one of its own.
+    ``trusted`` holds the ids of texts known to be good.  Every language has a
+    threshold of its own, set so that about 1 - ``quantile`` of its good documents
+    are lost.  Languages without trusted texts to train the model are accepted, as
+    are those with a handful of documents.  Empty and NULL texts have no perplexity
+    and are accepted.  A NULL language is one of its own.
     """
     ids = trusted.select(key).dropna().distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     docs = docs.drop("perplexity", "accepted").withColumn("__part", F.spark_partition_id())
+    language = F.coalesce("lang", F.lit("")).alias("__lang")
     good = docs.join(ids, key, "left_semi")
     held_out = F.pmod(F.xxhash64(key), F.lit(HELD_OUT)) == 0
     model = train(good.filter(~held_out))
@@ -188,17 +214,19 @@ def classify(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", quantile:
     known = stored(parts.join(found, "gram").select("__part", F.col("gram").alias("__gram"),
                                                     F.col("chance").cast("float").alias("__chance")), "known")
 
-    tried = stored(score(good.filter(held_out).select("lang", "text", "__part"), known).drop("text"), "tried")
-    typical = tried.agg(F.sum("__log") / F.nullif(F.sum("__chars"), F.lit(0))).first()[0] or 0.0
+    few = stored(good.groupBy(language)
+                 .agg(F.count_if(held_out).alias("held_out"), F.count_if(~held_out).alias("trained"))
+                 .filter((F.col("trained") > 0) & (F.col("held_out") < TRUSTED))
+                 .select("__lang", F.lit(True).alias("__few")), "few")
+    sample = (docs.join(ids.withColumn("__trusted", F.lit(True)), key, "left").withColumn("__lang", language)
+              .join(few, "__lang", "left").filter(F.when(F.col("__trusted"), held_out).otherwise(F.col("__few"))))
+    tried = stored(score(sample.select("__lang", "__trusted", "text", "__part"), known).drop("text"), "tried")
+    typical = tried.filter("__trusted").agg(F.sum("__log") / F.nullif(F.sum("__chars"), F.lit(0))).first()[0] or 0.0
     perplexity = F.when(F.col("__chars") > 0, F.exp(-(F.col("__log") + PRIOR_CHARS * typical)
                                                     / (F.col("__chars") + PRIOR_CHARS)))
-    language = F.coalesce("lang", F.lit(""))
-    cut = F.percentile_approx(perplexity, quantile, 100_000)
-    limits = (tried.groupBy(language.alias("__lang")).agg(F.count(F.lit(1)).alias("n"), cut.alias("__limit"))
-              .filter("n >= 20").orderBy(F.desc("n"), "__lang").limit(LANGUAGES).drop("n"))
-    overall = tried.agg(cut).first()[0]
-    limit = F.coalesce("__limit", F.lit(overall).cast("double"))
+    # As a stored table its size is known, and a small one goes to every task.
+    limits = stored(thresholds(tried, perplexity, quantile), "limits")
     return (score(docs, known).withColumn("perplexity", perplexity).withColumn("__lang", language)
-            .join(F.broadcast(limits), "__lang", "left")
-            .withColumn("accepted", F.coalesce(F.col("perplexity") <= limit, F.lit(True)))
+            .join(limits, "__lang", "left")
+            .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("__limit"), F.lit(True)))
             .drop("__lang", "__limit", "__part", "__log", "__chars"))

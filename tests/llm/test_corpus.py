@@ -33,6 +33,20 @@ def test_gibberish_is_rejected_and_clean_texts_are_kept(spark):
     assert quality.classify(documents(spark, []), trusted).count() == 0
 
 
+def test_languages_with_few_or_no_trusted_texts_keep_their_clean_ones(spark):
+    rng = random.Random(11)
+    # Languages made up for this test: each has an alphabet of its own.
+    alphabets = {"en": "etaoin shr", "few": "dlucmf wyp", "none": "gbvkxq jzé"}
+    rows = [(lang, "".join(rng.choices(letters, k=rng.randint(100, 400))))
+            for lang, letters in alphabets.items() for _ in range(200)]
+    rows += [("few", "".join(rng.choices("0123456789#%$", k=200))) for _ in range(20)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, text string")
+    found = collected(quality.classify(docs, docs.filter("doc_id < 230").select("doc_id")))
+    assert sum(found[i]["accepted"] for i in range(200, 400)) >= 199
+    assert all(found[i]["accepted"] for i in range(400, 600))
+    assert not any(found[i]["accepted"] for i in range(600, 620))
+
+
 def test_recurring_lines_stay_in_the_first_document_only(spark):
     rng = random.Random(8)
     long, own, other = (sentence(rng, 60) for _ in range(3))
