@@ -18,8 +18,9 @@ WORD_CHARS = 16
 
 
 def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add the anchors of each text in order, as 32-bit hashes.  A text shorter
-    than a run has one anchor; one without words, or NULL, has none."""
+    """Add the anchors of each text in order, as 32-bit hashes.  A text in which
+    no run is an anchor, as in most short ones, has all its words as its only anchor;
+    one without words, or NULL, has none."""
     pairs = "transform(sequence(0, size(__words) - 2), i -> xxhash64(__words[i], __words[i + 1]))"
     # Four pairs lie in a run of five words: i to i + 3.
     edges = ("filter(sequence(0, size(__pairs) - 4), i -> least(__pairs[i], __pairs[i + 3])"
@@ -28,9 +29,10 @@ def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{WORD_CHARS}}}"), F.lit(0))
     return (df.withColumn("__words", F.transform(words, lambda word: F.hash(word)))
             .withColumn("__pairs", F.expr(f"IF(size(__words) < {RUN_WORDS}, NULL, {pairs})"))
-            .withColumn(out, F.expr(f"""CASE WHEN size(__words) = 0 THEN CAST(array() AS array<int>)
-                                             WHEN __pairs IS NULL THEN array(hash(__words)) ELSE {runs} END"""))
-            .drop("__words", "__pairs"))
+            .withColumn("__runs", F.expr(f"IF(__pairs IS NULL, NULL, {runs})"))
+            .withColumn(out, F.expr("""CASE WHEN size(__words) = 0 THEN CAST(array() AS array<int>)
+                                            WHEN size(__runs) > 0 THEN __runs ELSE array(hash(__words)) END"""))
+            .drop("__words", "__pairs", "__runs"))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -75,6 +75,14 @@ def test_fingerprints_keep_the_anchors_of_shared_passages(spark):
     assert near[3, 4] == near[5, 6] == near[7, 7] == 1 and near[3, 5] == 0
 
 
+def test_short_texts_have_fingerprints_that_tell_them_apart(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, n) for n in (1, 4, 5, 6, 7, 8) for _ in range(40)]
+    found = syncmers.with_anchors(documents(spark, texts), "text", "anchors").collect()
+    assert all(r.anchors for r in found)
+    assert len({tuple(r.anchors) for r in found}) == len(set(texts))
+
+
 @pytest.mark.parametrize("ids", [[], [5], [3, 1, 2], list(range(0, 900, 3)), [4, None, 4, 9]])
 def test_next_row_is_that_with_the_next_smaller_key(spark, ids):
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
