@@ -76,13 +76,16 @@ def media_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def media_reconcile(spark: SparkSession, root: str, media_root: str | None = None) -> DataFrame:
-    """Every stored media reference, marked by whether the media folder
-    (``media_root``, by default ``root``) holds that file."""
+    """Every stored media reference, marked by whether its file exists: in the
+    folder ``media_root`` if given, else in the stored listing of the upload folder."""
     refs = MD.media_references(table(spark, root, "club_events", "event_id", "file_path"),
                                table(spark, root, "albums", "id", "file_path"),
                                table(spark, root, "album_images", "id", "file_path"),
                                table(spark, root, "article_images", "id", "image_filename"))
-    return MD.reconcile_media(refs, scan_media(spark, media_root or root))
+    if media_root:
+        return MD.reconcile_media(refs, scan_media(spark, media_root))
+    listing = table(spark, root, "media_files", "path").withColumnRenamed("path", "relative")
+    return MD.reconcile_media(refs, listing)
 
 
 def content_deletion(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

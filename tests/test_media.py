@@ -4,6 +4,7 @@ from helpers import frame
 from pyspark.sql import functions as F
 
 from meetinghouse.operators import media as MD
+from meetinghouse.plans import media
 
 BATCH = ("request_id bigint, title string, description string, uploaded_at string, cover string,"
          " attachments array<string>")
@@ -100,3 +101,15 @@ def test_deleted_content_lists_only_unused_files(spark):
         ("album", 1, "removed", "uploads/a.jpg", True), ("album", 2, "removed", "uploads/b.jpg", False),
         ("album_image", 2, "removed", "uploads/c.jpg", False)]
     assert result.albums.count() == 0 and [r.id for r in result.album_images.collect()] == [1]
+
+
+def test_references_are_looked_up_in_the_stored_listing(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    listed = {r.path for r in spark.read.parquet(f"{root}/media_files.parquet").select("path").collect()}
+    found = media.media_reconcile(spark, root).collect()
+    assert any(r.exists for r in found) and not all(r.exists for r in found)
+    assert all(r.exists == (r.relative in listed) for r in found)
+    (tmp_path / "uploads").mkdir()
+    name = next(r.relative for r in found if r.exists)
+    (tmp_path / name).write_bytes(b"x")
+    assert {r.relative for r in media.media_reconcile(spark, root, str(tmp_path)).collect() if r.exists} == {name}
