@@ -320,9 +320,9 @@ def append_event_photos(events: DataFrame, photos: DataFrame) -> PhotoAppend:
     """
     name = safe_name("file_name")
     sent = photos.select("event_id", "photo_id", F.when(name != "", F.concat(F.lit("uploads/"), name)).alias("path"))
-    # collect_list leaves out NULL: a struct exists only for photos with a path.
-    photo = F.when(F.col("path").isNotNull(), F.struct("photo_id", "path"))
-    added = sent.groupBy("event_id").agg(F.array_sort(F.collect_list(photo))["path"].alias("__paths"))
+    # Photos without a path count as sent, so their event has an outcome.
+    added = (TB.ordered_list(sent, ["event_id"], "photo_id", F.col("path"), "__paths")
+             .withColumn("__paths", F.array_compact("__paths")))
     old = F.nullif("extra_images", F.lit(""))
     longer = (F.when(F.size("__paths") == 0, F.col("extra_images"))
               .otherwise(F.concat_ws(",", old, "__paths")))

@@ -1,8 +1,11 @@
 """Physical plans: scans read only the needed columns with pushed filters, no
 Cartesian products, Python only where the rule needs it."""
 
+import re
+
 import pytest
 
+from meetinghouse.operators.media import append_event_photos
 from meetinghouse.plans import events, media, members, registrations, reports
 
 
@@ -55,3 +58,8 @@ def test_nested_lists_are_sorted_in_chunks_first(spark, root):
 def test_album_rule_limits_rows_before_the_shuffle(spark, root):
     plan = _final_plan(media.album_first_images(spark, root))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_photos_of_one_event_are_sorted_in_many_tasks(spark, root):
+    tables = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("club_events", "photo_uploads"))
+    assert re.search(r"hashpartitioning\(event_id#\d+L?, __chunk#", _plan(append_event_photos(*tables).outcomes))
