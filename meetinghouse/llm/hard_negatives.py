@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from meetinghouse.llm.search import quantised
 from meetinghouse.llm.tables import stored
 
-TREE_ROWS = 2048
-LEAF_ROWS = 16
-FANOUT = 8
+TREE_ROWS = 4096
+LEAF_ROWS = 128
+FANOUT = 4
 TREE_SCHEMA = "ids array<bigint>, labels array<bigint>, width int, vectors binary"
 
-# Anchors searched together; each brings a few score windows.
+# Anchors searched together, each with a few score windows, and trees that one task
+# searches for them in turn.
 ANCHOR_ROWS = 512
+TASK_TREES = 8
 
 # Whole numbers up to here are exact as doubles.
 EXACT = float(1 << 53)
@@ -111,11 +113,10 @@ def inner_products(vectors: np.ndarray, anchor: np.ndarray, exact: bool) -> np.n
 
 def search_tree(vectors: np.ndarray, ids: np.ndarray, allowed: np.ndarray, anchor: np.ndarray,
                 bounds: list[tuple[np.ndarray, np.ndarray]], windows: list[tuple[int, int]], k: int,
-                exact: bool) -> list[list[tuple[int, int]]]:
-    """For each window of scores the ``k`` best ``allowed`` rows in it, as (score,
-    -id) from the best down.  ``bounds`` holds the least and greatest score
-    possible below each node, level by level."""
-    best: list[list[tuple[int, int]]] = [[] for _ in windows]
+                exact: bool, best: list[list[tuple[int, int]]]) -> None:
+    """Update ``best``, a heap of (score, -id) for each window of scores, to the
+    ``k`` best ``allowed`` rows in that window.  ``bounds`` holds the least and
+    greatest score possible below each node, level by level."""
 
     def useful(low: float, high: float) -> bool:
         return any(high >= start and low <= end and (len(found) < k or high >= found[0][0])
@@ -129,21 +130,19 @@ def search_tree(vectors: np.ndarray, ids: np.ndarray, allowed: np.ndarray, ancho
         if level:
             lows, highs = bounds[level - 1]
             for child in range(node * FANOUT, min((node + 1) * FANOUT, len(lows))):
-                if useful(lows[child], highs[child]):
-                    heapq.heappush(queue, (-highs[child], level - 1, child))
+                heapq.heappush(queue, (-highs[child], level - 1, child))
             continue
         rows = slice(node * LEAF_ROWS, (node + 1) * LEAF_ROWS)
         scores = inner_products(vectors[rows], anchor, exact)
-        for (start, end), found in zip(windows, best):
-            fits = allowed[rows] & (scores >= start) & (scores <= end)
-            if len(found) == k:
-                fits &= scores >= found[0][0]
-            for hit in zip(scores[fits].tolist(), (-ids[rows][fits]).tolist()):
-                if len(found) < k:
-                    heapq.heappush(found, hit)
-                else:
-                    heapq.heappushpop(found, hit)
-    return [sorted(found, reverse=True) for found in best]
+        least = min(found[0][0] if len(found) == k else start for (start, _), found in zip(windows, best))
+        near = np.flatnonzero(allowed[rows] & (scores >= least))
+        for score, minus in zip(scores[near].tolist(), (-ids[rows][near]).tolist()):
+            for (start, end), found in zip(windows, best):
+                if start <= score <= end:
+                    if len(found) < k:
+                        heapq.heappush(found, (score, minus))
+                    elif (score, minus) > found[0]:
+                        heapq.heapreplace(found, (score, minus))
 
 
 def best_in_windows(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -152,22 +151,38 @@ def best_in_windows(trees: DataFrame, anchors: DataFrame, k: int, same_label: bo
 
     ``anchors`` has ``id``, ``label``, ``vector`` and ``windows``, a list of
     ``slot``, ``low`` and ``high`` (both included).  An anchor never finds its own id.
+    Neither side is broadcast: each task pairs some anchors with some trees, and
+    what one tree yields narrows the search in the next.
     """
+    blocks = max(1, -(-anchors.count() // ANCHOR_ROWS))
     grouped = stored(
-        anchors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(max(1, -(-anchors.count() // ANCHOR_ROWS)))))
-        .groupBy("part").agg(F.collect_list(F.struct("id", "label", "vector", "windows")).alias("anchors"))
-        .drop("part"), "anchors")
+        anchors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        .groupBy("block").agg(F.collect_list(F.struct("id", "label", "windows")).alias("anchors"),
+                              F.collect_list("vector").alias("queries")), "anchors")
+    tasks = max(1, -(-trees.count() // TASK_TREES))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, asked, queries, best = None, [], None, {}
         for batch in batches:
             for i in range(batch.num_rows):
-                yield search_pair(batch.slice(i, 1))
+                if batch.column("block")[i].as_py() != block:
+                    yield results(best)
+                    block = batch.column("block")[i].as_py()
+                    asked = batch.column("anchors")[i].as_py()
+                    queries = matrix(batch.column("queries")[i].values)
+                    best = {(a["id"], w["slot"]): [] for a in asked for w in a["windows"]}
+                search_all(batch.slice(i, 1), asked, queries, best)
+        yield results(best)
+
+    def results(best: dict[tuple[int, int], list[tuple[int, int]]]) -> pa.RecordBatch:
+        out = [(*key, -minus, score) for key, found in best.items() for score, minus in found]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 4)],
+                                          ["anchor_id", "slot", "id", "score"])
 
-    def search_pair(row: pa.RecordBatch) -> pa.RecordBatch:
-        ids, labels = (row.column(c)[0].values.to_numpy() for c in ("ids", "labels"))
-        vectors = np.frombuffer(row.column("vectors")[0].as_buffer()).reshape(len(ids), -1)
-        asked = row.column("anchors")[0].values
-        queries = matrix(asked.field("vector"))
+    def search_all(tree: pa.RecordBatch, asked: list[dict], queries: np.ndarray,
+                   best: dict[tuple[int, int], list[tuple[int, int]]]) -> None:
+        ids, labels = (tree.column(c)[0].values.to_numpy() for c in ("ids", "labels"))
+        vectors = np.frombuffer(tree.column("vectors")[0].as_buffer()).reshape(len(ids), -1)
         width = max(vectors.shape[1], queries.shape[1])
         vectors, queries = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (vectors, queries))
         largest = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * width
@@ -177,20 +192,14 @@ def best_in_windows(trees: DataFrame, anchors: DataFrame, k: int, same_label: bo
         up, down = np.maximum(queries, 0), np.maximum(-queries, 0)
         levels = [((up @ low.T - down @ high.T) - slack, (up @ high.T - down @ low.T) + slack)
                   for low, high in boxes(vectors)]
-        out = []
-        for n, anchor in enumerate(asked.to_pylist()):
-            allowed = ((labels == anchor["label"]) == same_label) & (ids != anchor["id"])
-            windows = [(w["low"], w["high"]) for w in anchor["windows"]]
-            found = search_tree(vectors, ids, allowed, queries[n],
-                                [(low[n], high[n]) for low, high in levels], windows, k, exact)
-            out += [(anchor["id"], w["slot"], -minus, score)
-                    for w, hits in zip(anchor["windows"], found) for score, minus in hits]
-        columns = zip(*out) if out else [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                          ["anchor_id", "slot", "id", "score"])
+        for n, anchor in enumerate(asked):
+            search_tree(vectors, ids, ((labels == anchor["label"]) == same_label) & (ids != anchor["id"]),
+                        queries[n], [(low[n], high[n]) for low, high in levels],
+                        [(w["low"], w["high"]) for w in anchor["windows"]], k, exact,
+                        [best[anchor["id"], w["slot"]] for w in anchor["windows"]])
 
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id")
-    return (trees.repartition(max(1, trees.count())).crossJoin(grouped)
+    return (grouped.repartition(blocks).hint("shuffle_replicate_nl").crossJoin(trees.repartition(tasks))
             .mapInArrow(search, "anchor_id bigint, slot bigint, id bigint, score bigint")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("anchor_id", "slot", "rank", "id", "score"))
