@@ -228,8 +228,8 @@ def judge_requests(requests: DataFrame, events: DataFrame, members: DataFrame,
 
 
 def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFrame,
-                        regs: DataFrame, enforce_limits: bool = False) -> Admission:
-    """Judge sign-up requests and number the accepted ones.
+                        regs: DataFrame, enforce_limits: bool = False, issued: int = 0) -> Admission:
+    """Judge sign-up requests and number the accepted ones, above ``issued`` too.
 
     ``decisions`` has one row per request id: request_id, event_id, email,
     outcome and the new registration_id (NULL unless accepted).
@@ -237,7 +237,7 @@ def admit_registrations(requests: DataFrame, events: DataFrame, members: DataFra
     """
     decided = judge_requests(requests, events, members, regs, enforce_limits)
     accepted = TB.assign_ids(decided.filter(F.col("outcome") == "accepted"), ["request_id"],
-                             "registration_id", regs, "registration_id")
+                             "registration_id", regs, "registration_id", issued=issued)
     new_regs = accepted.select(
         "registration_id", "event_id", "name", "email", "phone",
         F.col("__num_people").alias("num_people"), F.col("__adults").alias("adults"),
@@ -285,3 +285,30 @@ def _judge_with_limits(valid: DataFrame, events: DataFrame, regs: DataFrame) ->
 def outcome_counts(decisions: DataFrame) -> DataFrame:
     """Requests per (event, outcome); decisions hold one row per request id."""
     return decisions.groupBy("event_id", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def availability_timeline(requests: DataFrame, events: DataFrame, members: DataFrame,
+                          regs: DataFrame) -> DataFrame:
+    """Per event, when sign-up ended: ``state``, ``since`` and the ``request_id`` that
+    took the last place.
+
+    Requests are accepted under limits and cutoffs.  ``full_before``: the stored bookings
+    reach the guest limit; ``full``: an accepted request did, at its ``ts``; ``closed``: at
+    the cutoff's midnight; else ``open``.  The request that fills an event is the one with
+    exactly its remaining places less one accepted before it, so no event is sorted as a whole.
+    """
+    accepted = (judge_requests(requests, events, members, regs, enforce_limits=True)
+                .filter("outcome = 'accepted'").select("event_id", "request_id", "ts"))
+    counted = TB.running_count(accepted, ["event_id"], "request_id", F.lit(True), "__before")
+    booked = regs.groupBy("event_id").agg(F.count(F.lit(1)).alias("__booked"))
+    room = (events.select("event_id", C.guest_limit("guest_limit").alias("__limit"),
+                          C.valid_date("cutoff_date").cast("timestamp_ntz").alias("__cutoff"))
+            .join(booked, "event_id", "left")
+            .withColumn("__room", F.col("__limit") - F.coalesce("__booked", F.lit(0))))
+    last = counted.select("event_id", (F.col("__before") + 1).alias("__room"), "request_id", "ts")
+    state = (F.when(F.col("__room") <= 0, "full_before").when(F.col("request_id").isNotNull(), "full")
+             .when(F.col("__cutoff").isNotNull(), "closed").otherwise("open"))
+    return (room.join(last, ["event_id", "__room"], "left").withColumn("state", state)
+            .select("event_id", "state",
+                    F.when(F.col("state") == "full", F.col("ts"))
+                    .when(F.col("state") == "closed", F.col("__cutoff")).alias("since"), "request_id"))

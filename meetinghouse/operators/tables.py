@@ -9,6 +9,7 @@ bounded chunks first.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,13 +35,6 @@ def lookup(df: DataFrame, keys: DataFrame, on: str | list[str], cols: list[str])
             .drop("__found"))
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
-    """One row per key: the first in ``order``, which must be a total order
-    within the key.  Planned as a per-key limit before and after the shuffle."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
 def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
     """Rows repeating a request id are identical copies (replays): keep one."""
     return df.dropDuplicates([key])
@@ -90,15 +84,17 @@ def largest(df: DataFrame, column: str) -> Column:
 
 
 def assign_ids(df: DataFrame, order: list[str | Column], id_col: str, existing: DataFrame,
-               existing_id: str, references: tuple[tuple[DataFrame, str], ...] = ()) -> DataFrame:
+               existing_id: str, references: tuple[tuple[DataFrame, str], ...] = (),
+               issued: int = 0) -> DataFrame:
     """Give rows new ids above every id ever issued, increasing in ``order``.
+    ``issued`` is the highest id known to have been given out, deleted rows included.
 
     Deletes don't cascade, so rows that refer to a deleted parent stay.
     ``references`` names the (table, column) pairs that refer to these ids: new
     ids start above those too, or a new parent would inherit old children.
     """
-    issued = [largest(t, c) for t, c in ((existing, existing_id), *references)]
-    return sequence_rows(df, order, id_col, start=high_water(issued) + 1)
+    known = [largest(t, c) for t, c in ((existing, existing_id), *references)]
+    return sequence_rows(df, order, id_col, start=high_water([F.lit(issued), *known]) + 1)
 
 
 def running_count(df: DataFrame, group: list[str], order: str, flag: str | Column,
@@ -193,6 +189,93 @@ def delete_by_key(df: DataFrame, keys: DataFrame, key: str) -> Deleted:
     )
 
 
+class Link(NamedTuple):
+    """Rows of ``child`` name rows of ``parent`` by their key in column ``link``."""
+
+    child: str
+    link: str
+    parent: str
+
+
+def delete_cascading(tables: dict[str, DataFrame], keys: dict[str, str], links: list[Link],
+                     asked: dict[str, DataFrame]) -> DataFrame:
+    """Every row to delete so that no row is left without its parent.
+
+    ``asked`` has key values per table; ``keys`` names each table's key.  From there the
+    ``links`` are followed down, each parent table before its children.  Returns
+    ``table_name``, ``row_id`` and ``parent_id``, the removed row that it names (NULL
+    for rows asked for).  Rows whose parent was missing before stay.
+    """
+    removed: dict[str, DataFrame] = {}
+    waiting = list(tables)
+    while waiting:
+        name = next((n for n in waiting if not any(x.child == n and x.parent in waiting for x in links)), None)
+        if name is None:
+            raise ValueError(f"parent links form a ring among {waiting}")
+        waiting.remove(name)
+        rows, key = tables[name], keys[name]
+        found = [rows.join(removed[x.parent].select(F.col("row_id").alias(x.link)), x.link, "left_semi")
+                 .select(F.col(key).alias("row_id"), F.col(x.link).alias("parent_id"))
+                 for x in links if x.child == name]
+        if name in asked:
+            found.append(rows.select(key).join(asked[name].select(key).distinct(), key, "left_semi")
+                         .select(F.col(key).alias("row_id"), F.lit(None).cast("bigint").alias("parent_id")))
+        if found:
+            # A row reached in several ways is removed once; being asked for counts first.
+            once = reduce(DataFrame.unionByName, found).groupBy("row_id").agg(
+                F.min_by("parent_id", F.struct(F.col("parent_id").isNotNull(), "parent_id")).alias("parent_id"))
+            removed[name] = materialize(once, "removed-rows")
+        else:
+            removed[name] = rows.select(F.col(key).alias("row_id"), F.lit(None).cast("bigint").alias("parent_id")).limit(0)
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), "row_id", "parent_id") for name, df in removed.items()])
+
+
+def row_counts(parts: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """One row per table name with the row count of each of its named parts."""
+    names = list(dict.fromkeys(part for _, part in parts))
+    counts = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit(part).alias("part"), "n")
+        for (table, part), df in parts.items()])
+    return counts.groupBy("table_name").agg(
+        *[F.coalesce(F.sum(F.when(F.col("part") == p, F.col("n"))), F.lit(0)).alias(p) for p in names])
+
+
+def grams(text: Column, length: int) -> Column:
+    """All distinct substrings of ``length`` characters."""
+    starts = F.sequence(F.lit(1), F.char_length(text) - (length - 1))
+    return F.when(F.char_length(text) >= length,
+                  F.array_distinct(F.transform(starts, lambda i: F.substr(text, i, F.lit(length)))))
+
+
+def search_terms(rows: DataFrame, key: str, cells: list[str], terms: DataFrame) -> DataFrame:
+    """Search for many terms at once: each distinct ``term`` of ``terms`` with the
+    ``key`` of every row that has it inside one of ``cells``, case-insensitively.
+
+    Every cell lists its runs of three characters.  A term meets only the cells that
+    have its rarest one, and a substring test decides.  Terms of one or two
+    characters meet the cells that have just these.  Empty terms find nothing here.
+    """
+    asked = materialize(terms.select(F.lower("term").alias("term")).filter("term <> ''").distinct(), "terms")
+    texts = materialize(rows.select(key, F.explode(F.array_distinct(F.transform(
+        F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cells]), F.lower))).alias("cell")), "cells")
+
+    def cut(df: DataFrame, column: str, whole: bool) -> DataFrame:
+        """Rows with each ``gram`` of the column; short terms are grams themselves."""
+        sizes = [grams(F.col(column), n) if not whole or n == 3 else
+                 F.when(F.char_length(column) == n, F.array(column)) for n in (1, 2, 3)]
+        return df.select("*", F.explode(F.flatten(F.filter(F.array(*sizes), lambda x: x.isNotNull()))).alias("gram"))
+
+    parts = materialize(cut(asked, "term", True), "term-grams")
+    postings = materialize(cut(texts, "cell", False).join(parts.select("gram").distinct(), "gram", "left_semi"), "postings")
+    found = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    # A term with a gram that no cell has matches nothing.
+    rarest = (parts.join(found, "gram", "left").groupBy("term")
+              .agg(F.min_by("gram", F.struct(F.coalesce("n", F.lit(0)), "gram")).alias("gram")))
+    return (rarest.join(postings, "gram").filter(F.col("cell").contains(F.col("term")))
+            .select("term", key).distinct())
+
+
 def search_rows(df: DataFrame, term: str, cols: list[str]) -> DataFrame:
     """Rows where the lower-cased ``term`` is a literal substring of the
     lower-cased text of at least one of ``cols`` (NULL as empty text; a match
@@ -202,10 +285,3 @@ def search_rows(df: DataFrame, term: str, cols: list[str]) -> DataFrame:
     cells = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
     t = F.lower(F.lit(term))
     return df.filter(F.exists(cells, lambda x: F.lower(x).contains(t)))
-
-
-def ordered_listing(df: DataFrame, order: list[Column], key: str,
-                    limit: int | None = None) -> DataFrame:
-    """A listing in ``order`` with ``key`` as tie-break; ``limit`` gives a preview."""
-    out = df.orderBy(*order, F.col(key).asc())
-    return out.limit(limit) if limit else out

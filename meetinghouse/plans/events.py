@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meetinghouse.operators import events as EV
 from meetinghouse.plans.common import DEFAULT_AS_OF, DEFAULT_NOW, table
 from meetinghouse.plans.publish import publish
-from meetinghouse.sources.tables import conform_events
+from meetinghouse.sources.tables import conform_events, read_event_archive
 
 BOARD_COLUMNS = ["event_id", "title", "description", "file_path", "date", "time",
                  "publish_date_from", "cutoff_date", "guest_limit", "registered_count",
@@ -134,6 +134,11 @@ def event_schema_conform(spark: SparkSession, root: str) -> DataFrame:
     return conform_events(spark.read.parquet(f"{root.rstrip('/')}/club_events.parquet"))
 
 
+def event_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One event table from a folder of files written under several layouts."""
+    return read_event_archive(spark, folder)
+
+
 def event_date_clashes(spark: SparkSession, root: str) -> DataFrame:
     """Upcoming events on the same day that the same people have booked."""
     return EV.date_clashes(table(spark, root, "club_events", "event_id", "category", "date"),

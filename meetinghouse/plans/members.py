@@ -15,6 +15,7 @@ from meetinghouse.plans.common import table
 from meetinghouse.plans.publish import publish
 from meetinghouse.session import run_folder
 from meetinghouse.sources.sinks import export_directory, read_csv_exact
+from meetinghouse.sources.tables import profile_table, read_member_csv
 
 
 def member_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +89,29 @@ def credential_hashing(spark: SparkSession, root: str,
         "member_credentials"]
 
 
-def member_file_import(spark: SparkSession, root: str,
+def member_csv_load(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Read a member file and tell which rows an import would keep.
+
+    Writes the file's row count and missing values per column, and the incomplete and
+    malformed rows without their passwords.
+    """
+    rows = read_member_csv(spark, path)
+    judged = MB.judge_file_rows(rows)
+    # A malformed line as it stands may hold a password.
+    aside = judged.filter("outcome = 'missing_field' OR malformed IS NOT NULL").select(
+        "user_id", "name", "email", "phone", "outcome", F.col("malformed").isNotNull().alias("malformed"))
+    return publish(spark, "member-csv-load", {
+        "member_rows": judged.select("user_id", "name", "email", "phone", "outcome"),
+        "member_file_profile": profile_table("member_file", rows.drop("malformed")),
+        "rows_set_aside": aside}, out)["member_rows"]
+
+
+def member_file_import(spark: SparkSession, root: str, path: str,
                        iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """Load the member file into members and write the new members snapshot,
+    """Load the member file at ``path`` into members and write the new members snapshot,
     with the replaced members' old and new ids and the rejected rows."""
     result = MB.import_members(table(spark, root, "members"),
-                               table(spark, root, "member_imports"),
+                               read_member_csv(spark, path).drop("malformed"),
                                table(spark, root, "families", "user_id"),
                                iterations=iterations)
     written = publish(spark, "member-file-import", {
@@ -102,6 +120,12 @@ def member_file_import(spark: SparkSession, root: str,
     return written["members"]
 
 
+def applicant_relatives(spark: SparkSession, root: str) -> DataFrame:
+    """Members whom a search for the last names of all applicants finds."""
+    return MB.relatives_of_applicants(table(spark, root, "applications", "request_id", "name"),
+                                      member_directory(spark, root)).select("term", "user_id", "forms")
+
+
 def member_onboarding(spark: SparkSession, root: str,
                       iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Turn membership forms into members, families and interests, written
@@ -175,3 +199,13 @@ MEMBER_LOOKUP_SQL = """
 SELECT s.email, m.user_id IS NOT NULL AS found, m.user_id, m.name, m.phone
 FROM (SELECT DISTINCT email FROM signup_requests) s LEFT JOIN members m ON s.email = m.email
 """
+
+APPLICANT_RELATIVES_SQL = """
+WITH d AS (""" + MEMBER_DIRECTORY_SQL + """),
+t AS (SELECT lower(list_last(regexp_extract_all(name, '\\S+'))) AS term, count(DISTINCT request_id) AS forms
+      FROM applications GROUP BY 1)
+SELECT DISTINCT term, user_id, forms
+FROM t JOIN d ON contains(lower(member_code), term) OR contains(lower(name), term)
+   OR contains(lower(email), term) OR contains(lower(phone), term) OR contains(lower(nearest_city), term)
+   OR contains(lower(details), term) OR contains(CAST(num_children AS VARCHAR), term)
+"""

@@ -172,6 +172,11 @@ def signup_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return RG.outcome_counts(RG.judge_requests(*_admission_inputs(spark, root)))
 
 
+def signup_availability_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each event takes no more sign-ups, and the request that filled it."""
+    return RG.availability_timeline(*_admission_inputs(spark, root))
+
+
 # --- Plain-SQL statements of the same results -------------------------------
 
 REGISTRATION_LEDGER_SQL = """

@@ -56,7 +56,7 @@ MEDIA_FILES = from_ddl("file_id bigint, path string, size bigint, modified_at ti
 
 # A member file as exported by a spreadsheet: every column is text, so that
 # phones keep their leading zeros and the file's own ids are only an order.
-MEMBER_CSV = from_ddl("user_id string, name string, email string, password string, phone string")
+MEMBER_CSV_DDL = "user_id string, name string, email string, password string, phone string"
 
 TABLES: dict[str, T.StructType] = {
     "members": MEMBERS,

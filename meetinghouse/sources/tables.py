@@ -23,10 +23,29 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*cols) if cols else df
 
 
+# Cells are read as they stand: quotes double inside quoted cells, backslashes mean
+# nothing, and only an empty cell without quotes is NULL.  The two code points given
+# are no characters, so no text holds them.
+CSV_CELLS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\ufdd0",
+             "charToEscapeQuoteEscaping": "\uffff"}
+
+
+def line_end(spark: SparkSession, path: str) -> str:
+    """How the lines of a CSV file end, by its header."""
+    first = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if first and first[0].endswith("\r") else "\n"
+
+
 def read_member_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a member file (header row, five columns) with every column as text,
-    so phones keep leading zeros; ``user_id`` becomes a number for ordering."""
-    raw = spark.read.schema(schemas.MEMBER_CSV).option("header", True).csv(path)
+    """Read a member file (header row, five columns), or a folder of them, as text.
+
+    Every value comes back exactly: leading zeros, outer spaces, quotes, backslashes,
+    commas and line breaks.  ``user_id`` becomes a number for ordering, and
+    ``malformed`` holds the text of a line whose cells don't fit the columns (else NULL).
+    """
+    schema = schemas.from_ddl(schemas.MEMBER_CSV_DDL + ", malformed string")
+    raw = spark.read.csv(path, schema=schema, lineSep=line_end(spark, path), enforceSchema=True,
+                         columnNameOfCorruptRecord="malformed", **CSV_CELLS)
     return raw.withColumn("user_id", F.col("user_id").try_cast("bigint"))
 
 
@@ -47,15 +66,25 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 RETIRED_EVENT_COLUMNS = ("publish_date_to", "event_datetime")
 
 
+def read_event_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All event files of ``folder`` as one current table, whatever layout each has.
+
+    Spark merges the columns found in the footers of all files, so no column is
+    lost because another file lacks it; a row's missing columns are NULL.
+    """
+    return conform_events(spark.read.option("mergeSchema", True).parquet(folder))
+
+
 def conform_events(raw: DataFrame) -> DataFrame:
-    """Bring an event table written under an older layout to the current schema.
+    """Bring an event table written under older layouts to the current schema.
 
-    Accepts ``id`` for ``event_id``, drops retired columns, adds missing
+    Accepts ``id`` where ``event_id`` is missing, drops retired columns, adds missing
     columns as typed NULLs and casts the rest to the stored types.
     """
     df = raw
-    if "event_id" not in df.columns and "id" in df.columns:
-        df = df.withColumnRenamed("id", "event_id")
+    if "id" in df.columns:
+        known = ["event_id"] if "event_id" in df.columns else []
+        df = df.withColumn("event_id", F.coalesce(*known, "id"))
     present = set(df.columns)
     out = []
     for field in schemas.CLUB_EVENTS.fields:

@@ -166,3 +166,31 @@ def test_second_run_sees_what_the_first_appended(spark, data_dir, tmp_path):
     assert again.filter("outcome = 'duplicate'").count() == first.filter(
         "outcome IN ('accepted', 'duplicate')").count()
     assert spark.read.parquet(f"{out}/registrations_added.parquet").count() == accepted
+
+
+@given(st.lists(_request, max_size=25))
+@settings(max_examples=8, deadline=None)
+def test_timeline_names_the_request_that_fills_an_event(spark, drawn):
+    events = [event(1, limit="3", cutoff="2024-01-11"), event(2, limit="1"), event(3, cutoff="2024-01-12"),
+              event(4), event(5, limit="2")]
+    members = [member(i, e, n) for i, (e, n) in enumerate(
+        [("a@example.org", "Ann"), ("b@example.org", "Bo"), ("A@example.org", "Al")], 1)]
+    names = {m[2]: m[1] for m in members}
+    regs = [reg(1, 1, "z@example.org"), reg(2, 5), reg(3, 5, "z@example.org")]
+    reqs = [_req(i, e, email, names.get(email, "Zed") if good else "Eve", n=n,
+                 ts=T0 + datetime.timedelta(minutes=minutes))
+            for i, (e, email, good, n, minutes) in enumerate(drawn, 1)]
+    outcomes = sequential(reqs, events, members, regs, True)
+    expected = {}
+    for e in events:
+        booked = sum(r[1] == e[0] for r in regs)
+        taken = [q for q in reqs if q[2] == e[0] and outcomes[q[0]] == "accepted"]
+        if _limit(e[10]) is not None and booked >= _limit(e[10]):
+            expected[e[0]] = ("full_before", None, None)
+        elif _limit(e[10]) is not None and booked + len(taken) == _limit(e[10]):
+            expected[e[0]] = ("full", taken[-1][1], taken[-1][0])
+        else:
+            expected[e[0]] = ("closed", _date(e[9]), None) if _date(e[9]) else ("open", None, None)
+    found = RG.availability_timeline(frame(spark, "signup_requests", reqs), frame(spark, "club_events", events),
+                                     frame(spark, "members", members), frame(spark, "registrations", regs))
+    assert {r.event_id: tuple(r[1:]) for r in found.collect()} == expected

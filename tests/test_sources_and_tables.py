@@ -1,26 +1,80 @@
 """Sources, sinks and generic table operators: round trips, layouts, numbering."""
 
+import csv
 import glob
 import os
+import random
 
+import pytest
 from helpers import event, frame, member
 from pyspark.sql import functions as F
 
 from meetinghouse import schemas
 from meetinghouse.operators import tables as TB
+from meetinghouse.plans import members
 from meetinghouse.sources import sinks, tables
 
 
-def test_member_csv_keeps_text(spark, scratch):
+# Cells of made-up member files that break careless readers.
+CELLS = ["", "a", '"', "\\", ",", "\n", "\r\n", "\r", " ", "\t", "é", "0", "'", '\\"', "#", "日本", "\x00"]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_member_csv_comes_back_exactly(spark, scratch, end):
+    rng = random.Random(2)
+    rows = [(i, *("".join(rng.choices(CELLS, k=rng.randint(0, 5))) for _ in range(4)), None) for i in range(300)]
+    rows += [(300, None, "", None, "0400", None)]
+    path = os.path.join(scratch, "members.csv")
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator=end, quoting=csv.QUOTE_NOTNULL)
+        writer.writerows([["user_id", "name", "email", "password", "phone"], *(r[:5] for r in rows)])
+    assert [tuple(r) for r in tables.read_member_csv(spark, path).orderBy("user_id").collect()] == rows
+
+
+def test_malformed_csv_lines_are_set_apart(spark, scratch):
     path = os.path.join(scratch, "members.csv")
     # A made-up member file; no final newline, as spreadsheets often write.
-    with open(path, "w") as fh:
-        fh.write("user_id,name,email,password,phone\n"
-                 "1,O'Neil & Co,A@example.org,pw,0400000001\n2,Bo,b@example.org,pw,0000000000")
-    df = tables.read_member_csv(spark, path)
-    rows = df.orderBy("user_id").collect()
-    assert [r.phone for r in rows] == ["0400000001", "0000000000"]
-    assert rows[0].name == "O'Neil & Co" and dict(df.dtypes)["user_id"] == "bigint"
+    with open(path, "w") as file:
+        file.write("user_id,name,email,password,phone\n1,Ann,a@x,pw,04\n2,Bo\n1,Cy,c@x,pw,04,more\n4,Di,d@x,pw,")
+    found = {r.name: (r.phone, r.malformed) for r in tables.read_member_csv(spark, path).collect()}
+    assert found == {"Ann": ("04", None), "Bo": (None, "2,Bo"), "Cy": ("04", "1,Cy,c@x,pw,04,more"), "Di": (None, None)}
+
+
+def test_member_file_rows_are_sorted_out(spark, scratch):
+    path = os.path.join(scratch, "members.csv")
+    with open(path, "w") as file:
+        file.write('user_id,name,email,password,phone\n1,,a@x,pw,04\n2,Ann,a@x,pw,""\n3,Al,a@x,pw,04\n4,Al,A@x,pw,04\n')
+    rows = members.member_csv_load(spark, path, os.path.join(scratch, "out"))
+    assert {r.user_id: r.outcome for r in rows.collect()} == {1: "missing_field", 2: "kept", 3: "repeat", 4: "kept"}
+    aside = spark.read.parquet(os.path.join(scratch, "out", "rows_set_aside.parquet"))
+    assert "password" not in aside.columns and [r.user_id for r in aside.collect()] == [1]
+
+
+def test_event_files_of_several_layouts_make_one_table(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    full = frame(spark, "club_events", [event(i, description="" if i % 2 else None) for i in range(1, 4)])
+    full.filter("event_id = 1").select("event_id", "title").write.parquet(path)
+    full.filter("event_id = 2").select(F.col("event_id").alias("id"), "title", "cutoff_date", "date").write.mode("append").parquet(path)
+    full.filter("event_id = 3").withColumn("event_datetime", F.lit("x")).write.mode("append").parquet(path)
+    found = tables.read_event_archive(spark, path)
+    assert found.schema == schemas.CLUB_EVENTS
+    rows = {r.event_id: r for r in found.collect()}
+    assert (rows[1].title, rows[1].date, rows[2].date, rows[3]) == (
+        "Fair", None, "2024-01-20", full.filter("event_id = 3").first())
+
+
+def test_many_terms_are_searched_like_each_alone(spark):
+    rng = random.Random(8)
+    letters = "aAbBéÉ %_'.1"
+    rows = [(i, "".join(rng.choices(letters, k=rng.randint(0, 9))), None if i % 5 else "Ab%c", i % 12) for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, name string, note string, n int")
+    terms = ["", "a", "É", "ab", "%", "b%c", "_", "aba", "abab", "zzz", "11", "1", "A b"] + [
+        "".join(rng.choices(letters, k=rng.randint(1, 5))) for _ in range(60)]
+    found = TB.search_terms(df, "id", ["name", "note", "n"], spark.createDataFrame([(t,) for t in terms], "term string"))
+    expected = {(t.lower(), i) for t in terms if t for i, *cells in rows
+                if any(t.lower() in str("" if c is None else c).lower() for c in cells)}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(expected) and set(got) == expected
 
 
 def test_json_export_keeps_nulls(spark, scratch):
