@@ -1,14 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
-Distinct fingerprints are embedded as bit counts per two-bit segment.  One
-differing bit moves one count by one, so the Manhattan distance of two
-embeddings never exceeds the Hamming distance of the fingerprints.  A range join
-on the grid of embeddings finds the candidates, and an exact comparison decides.
+Distinct fingerprints are embedded as bit counts of two-bit segments that overlap
+in a ring within each byte.  One differing bit moves two counts by one, so half the
+Manhattan distance of two embeddings never exceeds the Hamming distance of the
+fingerprints.  A range join on the grid of embeddings finds the candidates, and an
+exact comparison decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -63,39 +65,29 @@ def fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text") -> DataF
     return docs.select(*kept, fingerprint(F.col(text)).alias("fingerprint"))
 
 
-# Each fingerprint has 32 segments of two bits, whose counts are 0, 1 or 2.
-HALF_SEGMENTS = 16
-HALF_CELLS = 3 ** HALF_SEGMENTS
-
-
-def grid_cells(values: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Grid cells within ``reach`` of each fingerprint in each half of its
-    embedding, as parallel arrays of (position in ``values``, cell)."""
-    bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1,
-                         bitorder="little")
-    counts = bits.reshape(len(values), 2, HALF_SEGMENTS, 2).sum(axis=3).astype(np.int64)
-    rows, cells = [], []
-    weights = 3 ** np.arange(HALF_SEGMENTS)
-    for half in (0, 1):
-        at = np.arange(len(values))
-        points = [(at, counts[:, half], np.zeros(len(values), np.int64))]
-        while points:
-            at, point, lowest = points.pop()
-            rows.append(at)
-            cells.append(half * HALF_CELLS + point @ weights)
-            moved = np.abs(point - counts[at, half]).sum(axis=1)
-            # Move one more segment by one, never back, and in one order only.
-            for segment in range(HALF_SEGMENTS):
-                for step in (-1, 1):
-                    new = point[:, segment] + step
-                    ok = (moved < reach) & (new >= 0) & (new <= 2) & (segment >= lowest)
-                    ok &= np.abs(new - counts[at, half, segment]) > np.abs(
-                        point[:, segment] - counts[at, half, segment])
-                    if ok.any():
-                        next_point = point[ok]
-                        next_point[:, segment] += step
-                        points.append((at[ok], next_point, np.full(ok.sum(), segment)))
-    return np.concatenate(rows), np.concatenate(cells)
+BLOCKS = 8
+
+
+def grid_cells(values: np.ndarray, max_bits: int) -> np.ndarray:
+    """The grid cells that each fingerprint visits, one row a fingerprint.
+
+    ``max_bits`` differing bits lie in as many of the eight bytes at most, and the
+    counts of all others agree.  So there is a cell for each choice of
+    ``8 - max_bits`` bytes, keyed by all segment counts in them.
+    """
+    if not 0 <= max_bits < BLOCKS:
+        raise ValueError(f"max_bits must be from 0 to {BLOCKS - 1}")
+    bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, BLOCKS, 1), axis=2).astype(np.uint64)
+    counts = (bits + np.roll(bits, 1, axis=2)) @ (3 ** np.arange(8, dtype=np.uint64))
+    cells = []
+    for number, chosen in enumerate(combinations(range(BLOCKS), BLOCKS - max_bits)):
+        cell = np.full(len(values), number, np.uint64)
+        for block in chosen:
+            # Different counts may rarely share a key; the exact comparison tells them apart.
+            cell = (cell ^ counts[:, block]) * np.uint64(0x9E3779B97F4A7C15)
+            cell ^= cell >> np.uint64(29)
+        cells.append(cell)
+    return np.stack(cells, axis=1)
 
 
 def spanning_links(groups: pa.ListArray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,20 +122,20 @@ def close_links(distinct: DataFrame, max_bits: int = 4, block: int = 2048) -> Da
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values at most
     ``max_bits`` apart, directly or through each other.
 
-    Of two embeddings within that Manhattan distance, one half is within half of
-    it, so both fingerprints reach a common cell there when each visits the cells
-    within a quarter.  Crowded cells are compared block by block in many tasks.
+    Fingerprints that close share a cell of the grid (see ``grid_cells``), and others
+    hardly ever do: about two in 100 million pairs.  Crowded cells are compared block
+    by block in many tasks.
     """
-    reach = -(-(max_bits // 2) // 2)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("fingerprint").to_numpy()
             for start in range(0, len(values), 4096):
                 part = values[start:start + 4096]
-                rows, cells = grid_cells(part.view(np.uint64), reach)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(part[rows])],
-                                                 ["cell", "fingerprint"])
+                cells = grid_cells(part.view(np.uint64), max_bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cells.ravel().view(np.int64)), pa.array(np.repeat(part, cells.shape[1]))],
+                    ["cell", "fingerprint"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -56,11 +56,10 @@ def test_grid_cells_meet_for_every_close_pair(bits):
     for i in range(len(right)):
         for bit in rng.choice(64, bits, replace=False):
             right[i] ^= np.uint64(1 << int(bit))
-    rows, cells = simhash.grid_cells(np.concatenate([left, right]), -(-(bits // 2) // 2))
-    visited = [set() for _ in range(400)]
-    for row, cell in zip(rows, cells):
-        visited[row].add(cell)
+    visited = [set(cells) for cells in simhash.grid_cells(np.concatenate([left, right]), bits).tolist()]
     assert all(visited[i] & visited[i + 200] for i in range(200))
+    # Fingerprints that have nothing to do with each other stay apart.
+    assert not any(visited[i] & visited[i + 1] for i in range(199)) or bits > 4
 
 
 def test_crowded_cells_are_linked_block_by_block(spark):
