@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,8 +58,8 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     docs = documents(spark, texts, first=10).withColumn("dropped_lines", F.lit("taken"))
     found = collected(line_templates.drop_recurring_lines(docs))
     assert [found[10 + i]["text"] for i in range(8)] == [
-        texts[0], f"{other}\nThe end.", "", texts[3], "", None, "", ""]
-    assert [found[10 + i]["dropped_lines"] for i in range(8)] == [0, 1, 1, 0, 1, 0, 0, 2]
+        texts[0], f"{other}\nThe end.", "", texts[3], texts[4], None, "", ""]
+    assert [found[10 + i]["dropped_lines"] for i in range(8)] == [0, 1, 1, 0, 0, 0, 0, 2]
     assert line_templates.drop_recurring_lines(documents(spark, [])).count() == 0
 
 
@@ -92,6 +93,51 @@ def test_next_row_is_that_with_the_next_smaller_key(spark, ids):
     assert sorted((r.text, r.next_text) for r in found) == expected
 
 
+def repeated_lines(texts):
+    """Per text, the places of lines that repeat an earlier text's, by comparing all lines."""
+    lines = [t.split("\n") for t in texts]
+    least = max(line_templates.FEWEST_DOCUMENTS, len(texts) * line_templates.LEAST_SHARE)
+    wild = [{re.sub(r"\d+", "0", line) for line in text} for text in lines]
+
+    def like(line, i):
+        words = line.split(" ")
+        before = [other for text in lines[:i] for other in text]
+        if not line.strip():
+            return False
+        if len(words) >= 16:
+            cuts = [len(words) * n // 5 for n in range(6)]
+            same = [o for o in (b.split(" ") for b in before) if len(o) == len(words) and o[:2] == words[:2]]
+            return sum(any(o[a:b] == words[a:b] for o in same) for a, b in zip(cuts, cuts[1:])) >= 2
+        loose = re.sub(r"\d+", "0", line)
+        common = sum(loose in text for text in wild) >= least and any(loose in text for text in wild[:i])
+        return (len(words) >= 4 and line in before) or ((len(words) < 4 or loose != line) and common)
+
+    return [{at for at, line in enumerate(text) if like(line, i)} for i, text in enumerate(lines)]
+
+
+def test_repeated_lines_equal_a_comparison_of_all_lines(spark):
+    rng = random.Random(9)
+    stems = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in (1, 2, 3, 4, 9, 15, 16, 19, 40)]
+    texts = []
+    for i in range(60):
+        text = [" ".join(f"own{i}x{j}" for j in range(rng.randint(1, 30))), "", "All rights reserved.",
+                f"Revenue in {1990 + i} was {i * 7} million", f"© {i}"]
+        for stem in rng.sample(stems, 4):
+            words = list(stem)
+            for _ in range(rng.choice([0, 0, 1, 3])):
+                words[rng.randrange(len(words))] = f"new{i}"
+            text.append(" ".join(words))
+        rng.shuffle(text)
+        texts.append("\n".join(text))
+    # Five reports that differ in numbers only are too few to be a pattern.
+    texts += [f"Grown by {i} percent this year" for i in range(5)]
+    found = collected(line_templates.drop_recurring_lines(documents(spark, texts)))
+    for i, (text, gone) in enumerate(zip(texts, repeated_lines(texts))):
+        kept = [line for at, line in enumerate(text.split("\n")) if at not in gone]
+        assert (found[i]["text"], found[i]["dropped_lines"]) == ("\n".join(kept), len(gone))
+    assert sum("All rights reserved." in r["text"] for r in found.values()) == 1
+
+
 # Archives made up for this test: one of each version, with odd lines and payloads.
 ARC = {
     1: (b"filedesc://a.arc 0.0.0.0 19990101000000 text/plain 72\n"
