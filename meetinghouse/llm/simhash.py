@@ -147,7 +147,8 @@ def close_links(distinct: DataFrame, max_bits: int = 4, block: int = 2048) -> Da
     shared = visits.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
-    members = (visits.join(shared, "cell")
+    # Spark sizes the visits by the few fingerprints they come from, and would broadcast them.
+    members = (visits.join(shared.hint("merge"), "cell")
                .select("cell", "fingerprint", own.alias("own"),
                        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
                .groupBy("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
