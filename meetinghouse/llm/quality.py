@@ -26,7 +26,7 @@ ORDER = 4
 BITS = 12
 PADDING = "\0" * (ORDER - 1)
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Up to this many trusted ids are sent to every task; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
