@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from meetinghouse.llm.tables import stored
 from meetinghouse.llm.tokens import id_bytes, library_encoder, text_slices, with_end
 
+# Distinct words remembered by a worker; idle workers keep them in memory beside those of later jobs.
+MEMO_WORDS = 250_000
+
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0,
                   text: str = "text") -> DataFrame:
@@ -36,7 +39,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: i
                        + [f"{c} {t}" for c, t in made.items()])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer)
+        encoder = library_encoder(tokenizer, MEMO_WORDS)
         for batch in text_slices(batches, "__text"):
             ids, rows = with_end(*encoder.encode(batch.column("__text")), end_id)
             sizes = np.diff(rows)

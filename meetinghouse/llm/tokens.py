@@ -135,7 +135,7 @@ def byte_symbols() -> list[str]:
 
 
 @lru_cache(maxsize=4)
-def library_encoder(path: str) -> WordEncoder:
+def library_encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
     """A worker's encoder for a byte-level tokenizer file, kept between tasks.
 
     Words of Latin letters, with full stops or commas after them, go straight to
@@ -164,7 +164,7 @@ def library_encoder(path: str) -> WordEncoder:
             encoded[i] = ids.ids
         return encoded
 
-    return WordEncoder(encode_words, special_tokens(tokenizer))
+    return WordEncoder(encode_words, special_tokens(tokenizer), memo_words)
 
 
 def special_tokens(tokenizer) -> tuple[str, ...]:
