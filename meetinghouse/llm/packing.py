@@ -20,7 +20,7 @@ from meetinghouse.llm.tables import stored
 from meetinghouse.llm.tokens import id_bytes, library_encoder, text_slices, with_end
 
 # Distinct words remembered by a worker; idle workers keep them in memory beside those of later jobs.
-MEMO_WORDS = 250_000
+MEMO_WORDS = 500_000
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0,
