@@ -37,67 +37,124 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def compress(ids: np.ndarray, rounds: int = 6, pairs_per_round: int = 4096,
-             min_count: int = 16) -> Grammar:
-    """Replace frequent pairs by new symbols, many pairs in each round.
-
-    Within a round a symbol is either the first or the second half of pairs,
-    whichever is more frequent, so that no two replacements overlap.  Pairs of
-    one symbol with itself are left as they are.
+def pair_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and how often each occurs."""
+    ordered = np.sort(keys)
+    edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[edges], np.diff(edges, append=len(ordered))
+
+
+def apart(left: list[int], right: list[int]) -> list[int]:
+    """Choose pairs, the first ones before others, that can't overlap: no symbol is
+    the first half of one and the second half of another.  Gives their positions."""
+    roles: dict[int, int] = {}
+    chosen = []
+    for i, (a, b) in enumerate(zip(left, right)):
+        lead, follow = (2, 2) if a == b else (0, 1)
+        if roles.get(a, lead) == lead and roles.get(b, follow) == follow:
+            roles[a], roles[b] = lead, follow
+            chosen.append(i)
+    return chosen
+
+
+def compress(ids: np.ndarray, min_count: int = 16) -> Grammar:
+    """Replace pairs by new symbols, frequent ones first, until none occurs
+    ``min_count`` times.  Each round replaces many pairs that can't overlap; runs
+    of one symbol are paired from their start.
+
+    A pair only gets rarer once its symbols exist.  So later rounds count again only
+    where a pair is still frequent or has a new symbol.
     """
-    symbols = ids.astype(np.uint64)
-    first = symbol = int(symbols.max()) + 1 if len(symbols) else 0
-    rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(symbol, np.uint32)
-    for _ in range(rounds):
-        if len(symbols) < 2 * min_count:
+    known = np.flatnonzero(np.bincount(ids)) if len(ids) else np.empty(0, np.int64)
+    first = int(known[-1]) + 1 if len(known) else 0
+    # Symbols are numbered without gaps while pairs are sought.
+    number = np.zeros(first, np.uint32)
+    number[known] = np.arange(len(known))
+    symbols, count = number[ids], len(known)
+    rules, lengths = [np.empty((0, 2), np.int64)], np.ones(count, np.int64)
+    # Whether to count the pair that starts at each symbol.
+    watched = np.ones(len(symbols), bool)
+    while True:
+        watched[-1:] = False
+        places = np.flatnonzero(watched)
+        if len(places) < min_count:
             break
-        keys = symbols[:-1] * symbol + symbols[1:]
+        # Pairs of up to 65,536 symbols fit in 32 bits, which sort faster.
+        kind = np.uint32 if count <= 1 << 16 else np.uint64
+        a, b = symbols[places], symbols[places + 1]
+        keys = a.astype(kind) * kind(count) + b
         ordered = np.sort(keys)
-        edges = np.flatnonzero(np.diff(ordered, prepend=ordered[0] + 1))
-        counts = np.diff(edges, append=len(ordered))
-        often = np.flatnonzero(counts >= min_count)
-        top = often[np.argsort(-counts[often], kind="stable")[:pairs_per_round]]
-        pairs, counts = ordered[edges[top]], counts[top]
-        left, right = (pairs // symbol).astype(np.int64), (pairs % symbol).astype(np.int64)
-        lead = (np.bincount(left, counts, symbol) >= np.bincount(right, counts, symbol))
-        chosen = np.sort(pairs[lead[left] & ~lead[right]])
+        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        often = np.diff(edges, append=len(ordered))
+        edges, often = edges[often >= min_count], often[often >= min_count]
+        pairs = ordered[edges[np.argsort(-often, kind="stable")]]
+        left, right = (half.astype(np.int64) for half in np.divmod(pairs, kind(count)))
+        watched[places] = _among(left, right, count, a, b)
+        chosen = np.array(apart(left.tolist(), right.tolist()), np.int64)
         if not len(chosen):
             break
-        leads = np.zeros(symbol, bool)
-        leads[(chosen // symbol).astype(np.int64)] = True
-        at = np.flatnonzero(leads[symbols[:-1]] & ~lead[symbols[1:]])
-        found = np.minimum(np.searchsorted(chosen, keys[at]), len(chosen) - 1)
-        hit = chosen[found] == keys[at]
-        at, found = at[hit], found[hit]
-        symbols[at] = symbol + found.astype(np.uint64)
+        chosen = chosen[np.argsort(pairs[chosen])]
+        pairs, left, right = pairs[chosen], left[chosen], right[chosen]
+        near = np.flatnonzero(_among(left, right, count, a, b))
+        found = np.minimum(np.searchsorted(pairs, keys[near]), len(pairs) - 1)
+        hit = pairs[found] == keys[near]
+        at, found = places[near[hit]], found[hit]
+        # Only places in runs of one symbol touch; every second one is taken.
+        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        even = (np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0
+        at, found = at[even], found[even]
+        symbols[at] = count + found
+        watched[at] = watched[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols = symbols[keep]
-        halves = np.stack([chosen // symbol, chosen % symbol], axis=1).astype(np.uint32)
-        rules.append(halves)
-        lengths = np.concatenate([lengths, lengths[halves[:, 0]] + lengths[halves[:, 1]]])
-        symbol += len(chosen)
-    return Grammar(first, np.concatenate(rules), lengths[first:], symbols.astype(np.uint32))
+        symbols, watched = symbols[keep], watched[keep]
+        rules.append(np.stack([left, right], axis=1))
+        lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
+        count += len(pairs)
+    stored = np.concatenate([known, first + np.arange(count - len(known))]).astype(np.uint32)
+    return Grammar(first, stored[np.concatenate(rules)], lengths[len(known):].astype(np.uint32),
+                   stored[symbols])
+
+
+def _among(left: np.ndarray, right: np.ndarray, count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where ``a`` is a first half and ``b`` a second half of any of the pairs."""
+    leads, follows = np.zeros(count, bool), np.zeros(count, bool)
+    leads[left] = follows[right] = True
+    return leads[a] & follows[b]
+
+
+def unfold(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
+    """Replace symbols by their halves until only ids are left."""
+    while len(symbols) and (made := symbols >= first).any():
+        places = np.cumsum(1 + made) - 1 - made
+        wide = np.empty(len(symbols) + int(made.sum()), np.uint32)
+        wide[places] = np.where(made, 0, symbols)
+        halves = rules[symbols[made] - first]
+        wide[places[made]], wide[places[made] + 1] = halves[:, 0], halves[:, 1]
+        symbols = wide
+    return symbols
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The ids from ``start`` up to ``stop``; only symbols that cover them are expanded."""
+    """The ids from ``start`` up to ``stop``; only symbols that cover them are
+    expanded, each different one once."""
     first, rules, symbol_tokens, symbols = grammar
-    sizes = np.ones(len(symbols), np.int64)
-    made = symbols >= first
-    sizes[made] = symbol_tokens[symbols[made] - first]
-    ends = np.cumsum(sizes)
+    sizes = np.concatenate([np.ones(first, np.int64), symbol_tokens])
+    ends = np.cumsum(sizes[symbols])
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[low - 1]) if low else 0
-    out = symbols[low:high]
-    while len(out) and (made := out >= first).any():
-        places = np.cumsum(1 + made) - 1 - made
-        wide = np.empty(len(out) + int(made.sum()), np.uint32)
-        wide[places] = np.where(made, 0, out)
-        halves = rules[out[made] - first]
-        wide[places[made]], wide[places[made] + 1] = halves[:, 0], halves[:, 1]
-        out = wide
+    covering = symbols[low:high]
+    used = np.zeros(len(sizes), bool)
+    used[covering] = True
+    used = np.flatnonzero(used)
+    texts = unfold(used.astype(np.uint32), first, rules)
+    # Where the ids of each symbol start in ``texts``, and where they go.
+    begins = np.zeros(len(sizes), np.int64)
+    begins[used] = np.cumsum(sizes[used]) - sizes[used]
+    lengths = sizes[covering]
+    goes = np.cumsum(lengths) - lengths
+    out = texts[np.repeat(begins[covering] - goes, lengths) + np.arange(lengths.sum())]
     return out[start - skipped:stop - skipped]
 
 

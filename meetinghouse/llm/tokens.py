@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +67,11 @@ class WordEncoder:
     """Encodes string columns; ``encode_words`` turns distinct words into id lists.
 
     A word starts at a single space or around a line break, wherever a visible
-    character follows.  Byte-level and white-space-dropping pre-tokenizers start
+    character follows, and at a full stop or comma after an English letter.  Byte-level and white-space-dropping pre-tokenizers start
     a new piece at each of these places, so the ids of the words, put together,
     are the ids of the text.  Before characters that may be white space outside
-    ASCII, and before the first character of a special token, no cut is made.
+    ASCII, and before the first character of a special token, no cut is made;
+    none at stops if a special token has one.
     """
 
     def __init__(self, encode_words, special: tuple[str, ...] = (), memo_words: int = MEMO_WORDS):
@@ -80,6 +81,10 @@ class WordEncoder:
         self.visible[0x21:0x7F] = self.visible[0xC3:0xE1] = self.visible[0xE4:] = True
         for token in special:
             self.visible[token.encode()[0]] = False
+        self.letter, self.stop = np.zeros(256, bool), np.zeros(256, bool)
+        self.letter[0x41:0x5B] = self.letter[0x61:0x7B] = True
+        self.stop[[ord("."), ord(",")]] = True
+        self.stops = not any("." in token or "," in token for token in special)
         self._forget()
 
     def _forget(self) -> None:
@@ -89,18 +94,21 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """Positions of the words in the memo, encoding those not yet in it."""
-        missing = [w for w in words if w not in self.memo]
-        if len(self.memo) + len(missing) > self.memo_words:
+        places = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if len(self.memo) + len(new) > self.memo_words:
             self._forget()
-            missing = words
-        if missing:
+            new = np.arange(len(words))
+        if len(new):
+            missing = [words[i] for i in new.tolist()]
             encoded = self.encode_words(missing)
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             ids = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
-            self.memo.update(zip(missing, range(len(self.memo), len(self.memo) + len(missing))))
+            places[new] = np.arange(len(self.memo), len(self.memo) + len(new))
+            self.memo.update(zip(missing, places[new].tolist()))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             self.flat = np.concatenate([self.flat, ids])
-        return np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column in one array, and the bounds of its rows there."""
@@ -114,12 +122,14 @@ class WordEncoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[:-1] = line | (data == 32) & opens
         cut[1:] |= line
+        if self.stops:
+            cut[1:-1] |= self.letter[data[:-1]] & self.stop[data[1:]]
         cut[rows] = True
         bounds = np.flatnonzero(cut)
         words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
                                       [None, pa.py_buffer(bounds), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        known = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        known = self._learn(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         starts, sizes = self.ends[known], self.ends[known + 1] - self.ends[known]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.flat[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -150,14 +160,19 @@ def library_encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
         encoded: list = [None] * len(words)
         others = []
         for i, word in enumerate(words):
-            space = word[:1] == " "
-            core = word[space:].rstrip(".,")
-            if not core.isalpha() or max(core) >= "\u0100":
+            core = word[1:] if word[:1] == " " else word
+            tail = ""
+            if not core.isalpha():
+                tail = core[len(core.rstrip(".,")):]
+                core = core[:len(core) - len(tail)]
+            plain = core.isascii()
+            if not core.isalpha() or not plain and max(core) >= "\u0100":
                 others.append(i)
                 continue
-            tail = word[space + len(core):]
-            core = core.lower() if folds else word[:space + len(core)]
-            tokens = tokenize(core.encode().decode("latin-1").translate(symbols))
+            core = core.lower() if folds else word[:len(word) - len(tail)]
+            # ASCII letters stand for themselves.
+            tokens = tokenize(core if plain and folds else
+                              (core if plain else core.encode().decode("latin-1")).translate(symbols))
             encoded[i] = [t.id for t in (tokens + tokenize(tail) if tail else tokens)]
         found = tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
         for i, ids in zip(others, found):

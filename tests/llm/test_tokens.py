@@ -89,8 +89,11 @@ def test_grammar_expands_to_any_range(ids):
     for start, stop in rng.integers(0, len(ids) + 1, (20, 2)):
         assert grammar.expand(packed, min(start, stop), max(start, stop)).tolist() == \
             ids[min(start, stop):max(start, stop)].tolist()
-    if len(ids) == 600:
-        assert len(packed.symbols) < 250
+    pairs = list(zip(packed.symbols.tolist(), packed.symbols[1:].tolist()))
+    # Places of a pair that don't touch: in runs of one symbol every second one.
+    assert all(sum(p == pair for p in pairs) < (8 if pair[0] == pair[1] else 4) for pair in set(pairs))
+    if len(set(ids.tolist())) == 1:
+        assert len(packed.symbols) < 10
 
 
 def test_packing_places_every_id_once(spark):
