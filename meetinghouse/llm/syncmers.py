@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 5
 
-# Words are cut after this many characters, for texts without white space.
-WORD_CHARS = 16
+# In longer words every character counts as a word.  They come from texts without white
+# space, where a cut must not depend on how many characters stand before it.
+WORD_CHARS = 24
+WORDS = rf"(?<!\S)\S{{1,{WORD_CHARS}}}(?!\S)|\S"
 
 
 def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add the anchors of each text in order, as 32-bit hashes.  A text in which
     no run is an anchor, as in most short ones, has all its words as its only anchor;
-    one without words, or NULL, has none."""
+    one without words, or NULL, has none.  Repeated rows get equal anchors, and a
+    column called ``out`` is replaced."""
     pairs = "transform(sequence(0, size(__words) - 2), i -> xxhash64(__words[i], __words[i + 1]))"
     # Four pairs lie in a run of five words: i to i + 3.
     edges = ("filter(sequence(0, size(__pairs) - 4), i -> least(__pairs[i], __pairs[i + 3])"
              " <= least(__pairs[i + 1], __pairs[i + 2]))")
     runs = f"transform({edges}, i -> hash(__pairs[i], __pairs[i + 2], __pairs[i + 3]))"
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{WORD_CHARS}}}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(0))
     return (df.withColumn("__words", F.transform(words, lambda word: F.hash(word)))
             .withColumn("__pairs", F.expr(f"IF(size(__words) < {RUN_WORDS}, NULL, {pairs})"))
             .withColumn("__runs", F.expr(f"IF(__pairs IS NULL, NULL, {runs})"))

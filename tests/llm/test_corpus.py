@@ -76,6 +76,18 @@ def test_fingerprints_keep_the_anchors_of_shared_passages(spark):
     assert near[3, 4] == near[5, 6] == near[7, 7] == 1 and near[3, 5] == 0
 
 
+def test_texts_without_spaces_keep_their_anchors_after_an_insertion(spark):
+    rng = random.Random(5)
+    # Made-up text: random Chinese characters.
+    text = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(4000))
+    docs = documents(spark, [text, "x" + text, text[:2000] + "y" + text[2000:]])
+    docs = syncmers.with_anchors(docs, "text", "anchors")
+    found = [set(r.anchors) for r in docs.orderBy("doc_id").collect()]
+    assert len(found[0]) > 1000
+    assert all(len(found[0] & other) > 0.99 * len(found[0]) for other in found[1:])
+    assert syncmers.with_anchors(documents(spark, []), "text", "anchors").count() == 0
+
+
 def test_short_texts_have_fingerprints_that_tell_them_apart(spark):
     rng = random.Random(12)
     texts = [sentence(rng, n) for n in (1, 4, 5, 6, 7, 8) for _ in range(40)]
