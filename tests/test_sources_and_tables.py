@@ -104,6 +104,25 @@ def test_roster_export_one_file_per_event(spark, scratch):
     assert got[1] == (" Ann ", "")
 
 
+def test_roster_files_are_written_in_place_as_spark_writes_them(spark, scratch):
+    titles = ["Gala Night", "50% off: a/b?", "Fête {x} [y] #1 = 'q' * \\ \"z\" ^", "tab\tand\nline", "", None]
+    cells = [" Ann ", "", None, 'say "hi"', "a,b", "back\\slash", "two\nlines", "Zoë", "\\\""]
+    rows = spark.createDataFrame(
+        [(i, i % 7, titles[i % 7 % len(titles)], cells[i % len(cells)], cells[i // 7 % len(cells)], i) for i in range(300)],
+        "registration_id bigint, event_id bigint, report_name string, name string, email string, num_people int")
+    ours, plain = os.path.join(scratch, "ours"), os.path.join(scratch, "plain")
+    sinks.export_rosters(rows, ours)
+    (rows.coalesce(1).sortWithinPartitions("event_id", "report_name", "registration_id").write
+     .options(**sinks.CSV_EXACT).partitionBy("event_id", "report_name").csv(plain))
+
+    def texts(root):
+        return {os.path.relpath(os.path.dirname(p), root): open(p, "rb").read() for p in glob.glob(f"{root}/*/*/*.csv")}
+
+    assert texts(ours) == texts(plain) and len(texts(ours)) == 7
+    assert all(len(os.listdir(os.path.join(ours, folder))) == 1 for folder in texts(ours))
+    assert os.path.exists(os.path.join(ours, "_SUCCESS"))
+
+
 def test_directory_export_trims_cells(spark, scratch):
     df = spark.createDataFrame([(1, None, "M1", "\tAnn \n", "a@x", " ", "N/A", "x", 0)],
                                "user_id bigint, family_id bigint, member_code string, name string,"
